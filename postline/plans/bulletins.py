@@ -349,3 +349,73 @@ def salary_ranges_from_text(spark: SparkSession, folder: str) -> DataFrame:
             "salary_end",
         )
     )
+
+
+# --- Some of the rules stated in SQL (DuckDB dialect), for cross-checking ------------
+# Each reads the landing table as a view named bulletin_texts.
+
+EXTRACT_CLASSCODE_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(regexp_extract(replace(value, chr(13), ''), '(?i)Class\s+Code:\s*(\d+)', 1), '') AS classcode
+FROM bulletin_texts
+"""
+
+EXTRACT_CLASSCODE_LITERAL_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(regexp_extract(value, '(Class Code: )\s+(\d+)', 2), '') AS classcode
+FROM bulletin_texts
+"""
+
+EXTRACT_APPLICATION_LOCATION_SQL = r"""
+SELECT path, modification_time,
+       CASE WHEN regexp_matches(value, '(?i)Applications? will (?:only )?be accepted on-?line') THEN 'Online'
+            ELSE 'Mail or In Person' END AS application_location
+FROM bulletin_texts
+"""
+
+EXTRACT_APPLICATION_LOCATION_LITERAL_SQL = r"""
+SELECT path, modification_time,
+       CASE WHEN regexp_matches(value, '(?i)Applications? will only be accepted on-?line') THEN 'Online'
+            ELSE 'Mail or In Person' END AS application_location
+FROM bulletin_texts
+"""
+
+EXTRACT_EXPERIENCE_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(regexp_extract(replace(value, chr(13), ''),
+         '(?i)\b(one|two|three|four|five|six|seven|eight|nine|ten)\s+years?\s+of\s+full[-\s]time', 1), '')
+         AS experience_length
+FROM bulletin_texts
+"""
+
+EXTRACT_EDUCATION_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(regexp_extract(replace(value, chr(13), ''),
+         '(?i)\b(one|two|three|four|five|six|seven|eight|nine|ten)[-\s]years?\s(?:college|university)', 1), '')
+         AS education_length
+FROM bulletin_texts
+"""
+
+EXTRACT_SELECTION_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(array_to_string(regexp_extract_all(replace(value, chr(13), ''),
+         '([A-Z][A-Za-z-]*(?: [A-Z][A-Za-z-]*)*)[ \t]*\.[. \t]{4,}(?:\d{1,3}%|Advisory|Qualifying)', 1), ', '), '')
+         AS selection
+FROM bulletin_texts
+"""
+
+EXTRACT_START_DATE_SQL = r"""
+WITH m AS (
+  SELECT path, modification_time,
+         regexp_extract(replace(value, chr(13), ''),
+           '(?i)Open\s+Date:\s*(\d{1,2})-(\d{1,2})-(\d{2})\b', ['mm', 'dd', 'yy']) AS s
+  FROM bulletin_texts
+)
+SELECT path, modification_time,
+       CASE WHEN s.yy <> '' THEN
+         try_strptime(
+           (CASE WHEN s.yy >= '69' THEN 1900 ELSE 2000 END + TRY_CAST(s.yy AS INT))::VARCHAR || '-' || s.mm || '-' || s.dd,
+           '%Y-%m-%d')::DATE
+       END AS start_date
+FROM m
+"""

@@ -337,3 +337,137 @@ def sql_postings(spark: SparkSession, folder: str, sql: str = DEFAULT_POSTINGS_S
     """Run analyst SQL over the posting table, visible to it as ``postings``."""
     landed_postings(spark, folder).createOrReplaceTempView("postings")
     return spark.sql(sql)
+
+
+# --- The same reports stated in SQL (DuckDB dialect), for cross-checking -------------
+# Each reads the posting table as a view named landed_postings.
+
+POSTING_TREND_SQL = """
+SELECT date_trunc('month', start_date)::DATE AS month,
+       count(*)::BIGINT AS postings,
+       count(DISTINCT classcode)::BIGINT AS distinct_classes
+FROM (SELECT DISTINCT * FROM landed_postings)
+WHERE start_date IS NOT NULL
+GROUP BY 1
+"""
+
+SALARY_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM landed_postings),
+t AS (
+  SELECT *, NULLIF(upper(regexp_replace(coalesce(position, file_name), '^\\s+|\\s+$', '', 'g')), '') AS title
+  FROM r
+)
+SELECT title AS position,
+       year(start_date)::INT AS open_year,
+       count(*)::BIGINT AS postings,
+       min(salary_start) AS lowest_start,
+       max(salary_end) AS highest_end,
+       avg((salary_start + salary_end) / 2) AS mean_midpoint
+FROM t
+WHERE title IS NOT NULL AND start_date IS NOT NULL
+  AND NOT (source_format = 'pdf' AND position IS NULL)
+GROUP BY 1, 2
+"""
+
+DEADLINE_TREND_SQL = """
+SELECT date_trunc('month', end_date)::DATE AS month,
+       count(*)::BIGINT AS closing,
+       avg(CASE WHEN start_date IS NOT NULL AND start_date <= end_date THEN end_date - start_date END)::DOUBLE
+         AS mean_days_open,
+       count(*) FILTER (WHERE end_date < start_date)::BIGINT AS inverted
+FROM (SELECT DISTINCT * FROM landed_postings)
+WHERE end_date IS NOT NULL
+GROUP BY 1
+"""
+
+OPEN_POSTINGS_ON_DATE_SQL = """
+SELECT source_path, classcode, position, start_date, end_date
+FROM (SELECT DISTINCT * FROM landed_postings)
+WHERE start_date IS NOT NULL AND start_date <= DATE '2018-06-30'
+  AND (end_date IS NULL OR end_date >= DATE '2018-06-30')
+"""
+
+DEADLINE_WITHIN_DAYS_SQL = """
+SELECT source_path, classcode, end_date, (end_date - DATE '2018-06-30')::INT AS days_left
+FROM (SELECT DISTINCT * FROM landed_postings)
+WHERE end_date BETWEEN DATE '2018-06-30' AND DATE '2018-06-30' + 14
+"""
+
+APPLICATION_CHANNEL_BY_YEAR_SQL = """
+SELECT year(start_date)::INT AS open_year, application_location, count(*)::BIGINT AS postings
+FROM (SELECT DISTINCT * FROM landed_postings)
+WHERE start_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAYS_OPEN_DISTRIBUTION_SQL = """
+WITH d AS (
+  SELECT (end_date - start_date) AS days
+  FROM (SELECT DISTINCT * FROM landed_postings)
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+)
+SELECT floor(days / 7.0)::INT AS bucket, count(*)::BIGINT AS postings,
+       min(days)::INT AS min_days, max(days)::INT AS max_days
+FROM d GROUP BY 1
+"""
+
+LATEST_POSTING_PER_CLASS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM landed_postings WHERE classcode IS NOT NULL AND start_date IS NOT NULL
+),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY classcode ORDER BY start_date DESC, ingested_at DESC, source_path) AS rn,
+         count(*) OVER (PARTITION BY classcode) AS n
+  FROM r
+)
+SELECT classcode, start_date, salary_start, salary_end, source_path, n::BIGINT AS postings
+FROM ranked WHERE rn = 1
+"""
+
+SALARY_CHANGE_HISTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM landed_postings
+  WHERE classcode IS NOT NULL AND start_date IS NOT NULL AND salary_start IS NOT NULL AND salary_end IS NOT NULL
+),
+d AS (
+  SELECT classcode, start_date, salary_start, salary_end FROM (
+    SELECT *, row_number() OVER (PARTITION BY classcode, start_date ORDER BY ingested_at DESC, source_path) AS rn
+    FROM r
+  ) WHERE rn = 1
+),
+g AS (
+  SELECT *, CASE WHEN lag(salary_start) OVER w = salary_start AND lag(salary_end) OVER w = salary_end
+                 THEN 0 ELSE 1 END AS new_version
+  FROM d WINDOW w AS (PARTITION BY classcode ORDER BY start_date)
+),
+v AS (
+  SELECT *, sum(new_version) OVER (PARTITION BY classcode ORDER BY start_date ROWS UNBOUNDED PRECEDING) AS version
+  FROM g
+),
+m AS (
+  SELECT classcode, version, min(start_date) AS valid_from, any_value(salary_start) AS salary_start,
+         any_value(salary_end) AS salary_end, count(*)::BIGINT AS postings
+  FROM v GROUP BY 1, 2
+)
+SELECT classcode, valid_from, lead(valid_from) OVER (PARTITION BY classcode ORDER BY valid_from) AS valid_to,
+       salary_start, salary_end, postings
+FROM m
+"""
+
+VALIDATE_POSTINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM landed_postings)
+SELECT DISTINCT source_path, ingested_at, rule FROM (
+  SELECT source_path, ingested_at, 'salary_inverted' AS rule FROM r WHERE salary_start > salary_end
+  UNION ALL SELECT source_path, ingested_at, 'salary_missing' FROM r
+    WHERE salary_start IS NULL OR salary_end IS NULL
+  UNION ALL SELECT source_path, ingested_at, 'dates_inverted' FROM r WHERE end_date < start_date
+  UNION ALL SELECT source_path, ingested_at, 'start_missing' FROM r WHERE start_date IS NULL
+  UNION ALL SELECT source_path, ingested_at, 'classcode_format' FROM r
+    WHERE classcode IS NULL OR NOT regexp_full_match(classcode, '[0-9]{4}')
+  UNION ALL SELECT source_path, ingested_at, 'list_rendering' FROM r
+    WHERE starts_with(notes, '[') OR starts_with(duties, '[') OR starts_with(selection, '[')
+)
+"""
+
+CATALOG_TABLE_SQL = "SELECT * FROM landed_postings"
