@@ -3,14 +3,14 @@
 Similarity is the Jaccard index of 5-word shingle sets.  Exact copies are
 collapsed to one representative per text digest first, so a text copied many
 times is shingled and compared once.  Candidate pairs among distinct texts come
-from MinHash locality-sensitive hashing (Spark ML ``MinHashLSH``); every
-candidate's similarity is then computed exactly from the two shingle sets.
+from banded MinHash locality-sensitive hashing; every candidate's similarity
+is then computed exactly from the two shingle sets.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, MinHashLSH, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +39,11 @@ def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
     )
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(paths with their text digest, one row per distinct text with its shingles)."""
     src = bulletin_texts(spark, folder).where(F.col("value") != "")
@@ -54,22 +59,45 @@ def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         .join(digests, "path")
     )
     texts = latest_per_path(texts).select("digest", shingles(F.col("value")).alias("shingles"))
-    return digests, texts.where(F.size("shingles") > 0)
+    # Read three times (signatures and both sides of the verification join):
+    # materialise once in the shared checkpoint folder.
+    _ensure_checkpoint_dir(spark)
+    return digests, texts.where(F.size("shingles") > 0).checkpoint()
+
+
+def minhash_signature(texts: DataFrame, key: str, hashes: int) -> DataFrame:
+    """``key, sig``: the MinHash signature (``hashes`` values) of each shingle set.
+
+    Shingles are exploded and each of the ``hashes`` hash functions is a
+    seeded 64-bit xxHash; the minimum per function is a plain aggregate, so
+    the work stays in generated JVM code and each task reduces a document's
+    shingles to one row before the shuffle.
+    """
+    exploded = texts.select(key, F.explode("shingles").alias("s"))
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("s"))).alias(f"h{i}") for i in range(hashes)]
+    return exploded.groupBy(key).agg(*mins).select(key, F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
 
 
-def _candidate_pairs(texts: DataFrame, tables: int, max_distance: float) -> DataFrame:
-    """Candidate digest pairs from MinHash LSH, with their exact shingle Jaccard."""
-    vectors = HashingTF(inputCol="shingles", outputCol="features", numFeatures=1 << 24, binary=True).transform(
-        texts
+def _candidate_pairs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Digest pairs sharing at least one LSH band, with their exact shingle Jaccard.
+
+    A band is ``rows`` consecutive signature values; two texts are candidates
+    when all values of some band agree, which happens with probability
+    1 - (1 - J^rows)^bands for Jaccard similarity J.  Candidates are then
+    verified on the shingle sets themselves, so reported similarities are exact.
+    """
+    sig = minhash_signature(texts, "digest", bands * rows)
+    keyed = sig.select(
+        "digest",
+        F.posexplode(
+            F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+        ).alias("band", "bucket"),
     )
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=17).fit(vectors)
-    joined = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="dist")
-    pairs = joined.select(
-        F.col("datasetA.digest").alias("a"),
-        F.col("datasetB.digest").alias("b"),
-    ).where(F.col("a") < F.col("b"))
+    left = keyed.select(F.col("digest").alias("a"), "band", "bucket")
+    right = keyed.select(F.col("digest").alias("b"), "band", "bucket")
+    pairs = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
     sets = texts.select("digest", "shingles")
-    exact = (
+    return (
         pairs.join(sets.withColumnRenamed("digest", "a").withColumnRenamed("shingles", "sa"), "a")
         .join(sets.withColumnRenamed("digest", "b").withColumnRenamed("shingles", "sb"), "b")
         .select(
@@ -78,11 +106,10 @@ def _candidate_pairs(texts: DataFrame, tables: int, max_distance: float) -> Data
             (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
         )
     )
-    return exact
 
 
 def near_duplicate_bulletins(
-    spark: SparkSession, folder: str, min_similarity: float = 0.7, tables: int = 8
+    spark: SparkSession, folder: str, min_similarity: float = 0.7, bands: int = 20, rows: int = 5
 ) -> DataFrame:
     """Pairs of paths (path_a < path_b) whose texts are near copies.
 
@@ -90,9 +117,7 @@ def near_duplicate_bulletins(
     The result is, by definition, quadratic in the size of a family of copies.
     """
     digests, texts = _distinct_texts(spark, folder)
-    near = _candidate_pairs(texts, tables, 1.0 - min_similarity).where(
-        F.col("similarity") >= min_similarity
-    )
+    near = _candidate_pairs(texts, bands, rows).where(F.col("similarity") >= min_similarity)
     da = digests.select(F.col("path").alias("pa"), F.col("digest").alias("a"))
     db = digests.select(F.col("path").alias("pb"), F.col("digest").alias("b"))
     across = near.join(da, "a").join(db, "b").select("pa", "pb", "similarity")
@@ -114,9 +139,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     checkpointed to the shared checkpoint folder so the lineage stays short and
     a lost executor recomputes one round, not all of them.
     """
-    spark = nodes.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    _ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
@@ -134,15 +157,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels
 
 
-def revision_groups(spark: SparkSession, folder: str, min_similarity: float = 0.8, tables: int = 12) -> DataFrame:
+def revision_groups(
+    spark: SparkSession, folder: str, min_similarity: float = 0.8, bands: int = 30, rows: int = 5
+) -> DataFrame:
     """Families of revisions: paths linked by near copies, transitively.
 
     group_path is the smallest path of the family, size its number of paths.
     """
     digests, texts = _distinct_texts(spark, folder)
-    near = _candidate_pairs(texts, tables, 1.0 - min_similarity + 0.05).where(
-        F.col("similarity") >= min_similarity
-    )
+    near = _candidate_pairs(texts, bands, rows).where(F.col("similarity") >= min_similarity)
     reps = digests.groupBy("digest").agg(F.min("path").alias("rep"))
     edges = (
         near.join(reps.withColumnRenamed("digest", "a").withColumnRenamed("rep", "src"), "a")

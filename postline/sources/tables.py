@@ -26,8 +26,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer partitions than cores.
+
+    Field extraction is CPU-bound regular-expression work; a table stored as a
+    few large row groups would otherwise run on a few cores.  On large inputs
+    the scan already has more partitions than cores and this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bulletin_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, BULLETIN_TEXTS)
+    return spread(read_table(spark, folder, BULLETIN_TEXTS))
 
 
 def posting_docs(spark: SparkSession, folder: str) -> DataFrame:
