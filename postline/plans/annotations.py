@@ -267,6 +267,10 @@ def _bulletin_features(spark: SparkSession, folder: str) -> DataFrame:
         "path",
         file_name_of(F.col("path")).alias("bulletin_name"),
         F.concat_ws(" ", F.coalesce("req", F.lit("")), F.coalesce("position", F.lit("")), hints).alias("doc"),
+        F.col("school_type").alias("rule_school_type"),
+        F.when(F.col("job_type") == "Part-time", F.lit("PART_TIME"))
+        .when(F.col("job_type") == "Full-time", F.lit("FULL_TIME"))
+        .alias("rule_job_type"),
     )
 
 
@@ -307,6 +311,17 @@ def _train_and_predict(
     )
     labelled = labelled.withColumn("holdout", holdout_flag(F.col("file_name")))
     train = labelled.where(~F.col("holdout"))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: fall back to what the rules found.
+        out = features.select(
+            "path",
+            "bulletin_name",
+            F.lit(None).cast("string").alias("predicted"),
+            F.array().cast("array<double>").alias("probs"),
+            "rule_school_type",
+            "rule_job_type",
+        )
+        return out, labelled.select("path", "y", F.lit(None).cast("string").alias("predicted")).limit(0), []
     featurizer = _featurizer().fit(train)
     indexer = StringIndexer(inputCol="y", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     classes = list(indexer.labels)
@@ -325,7 +340,12 @@ def _train_and_predict(
     predicted = model.transform(featurizer.transform(features))
     label_of = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("prediction").cast("int") + 1)
     out = predicted.select(
-        "path", "bulletin_name", label_of.alias("predicted"), vector_to_array("probability").alias("probs")
+        "path",
+        "bulletin_name",
+        label_of.alias("predicted"),
+        vector_to_array("probability").alias("probs"),
+        "rule_school_type",
+        "rule_job_type",
     )
     holdout = labelled.where(F.col("holdout")).select("path", "y").join(
         out.select("path", "predicted", "probs"), "path"
@@ -416,8 +436,8 @@ def school_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     log.info("school_type_classifier holdout: %s", classifier_metrics(holdout, classes))
     return out.select(
         "path",
-        F.coalesce(F.col("predicted"), F.lit("NONE")).alias("predicted"),
-        F.array_max("probs").alias("score"),
+        F.coalesce(F.col("predicted"), F.col("rule_school_type"), F.lit("NONE")).alias("predicted"),
+        F.coalesce(F.array_max("probs"), F.lit(0.0)).alias("score"),
     )
 
 
@@ -427,8 +447,9 @@ def job_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     out, holdout, classes = _train_and_predict(spark, folder, labels, balance=True)
     log.info("job_type_classifier holdout: %s", classifier_metrics(holdout, classes))
     part = classes.index("PART_TIME") + 1 if "PART_TIME" in classes else None
-    score = F.element_at("probs", part) if part else F.lit(0.0)
-    return out.select("path", "predicted", score.alias("score"))
+    rule = F.coalesce(F.col("rule_job_type"), F.lit("FULL_TIME"))
+    score = F.element_at("probs", part) if part else F.when(rule == "PART_TIME", 1.0).otherwise(0.0)
+    return out.select("path", F.coalesce("predicted", rule).alias("predicted"), score.alias("score"))
 
 
 def exam_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,4 +460,4 @@ def exam_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
         "exam_type_classifier holdout: %s",
         classifier_metrics(holdout, classes, train_majority=_majority(labels)),
     )
-    return out.select("path", "predicted", F.array_max("probs").alias("score"))
+    return out.select("path", "predicted", F.coalesce(F.array_max("probs"), F.lit(0.0)).alias("score"))

@@ -32,9 +32,17 @@ def hourly_arrivals(docs: DataFrame, watermark: str = ARRIVAL_WATERMARK, window:
     the open windows.  Rows with a null path are heartbeats: they move event
     time forward (closing windows when a source goes quiet) and are not counted.
     The class-code set of a window is bounded by the number of class codes.
+
+    Spark judges a row late against the watermark of the batch before, so a
+    row is compared with every row at least two micro-batches earlier.
     """
     timed = docs.withWatermark("modification_time", watermark)
-    files = timed.where(F.col("path").isNotNull()).dropDuplicates(["path", "modification_time"])
+    # The heartbeat filter names the event-time column so that the optimizer
+    # keeps it above the watermark: pushed into the scan, heartbeats would
+    # never reach the watermark they exist to move.
+    files = timed.where(F.col("path").isNotNull() | F.col("modification_time").isNull()).dropDuplicates(
+        ["path", "modification_time"]
+    )
     coded = extract_fields(files, ["classcode"], keep=["path", "modification_time"])
     agg = coded.groupBy(F.window("modification_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.collect_set("classcode").alias("classes")
