@@ -45,36 +45,57 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(paths with their text digest, one row per distinct text with its shingles)."""
+    """(paths with their text digest, one row per distinct text with its shingles).
+
+    The digest is computed on the map side; one shuffle keeps each path's
+    latest text, and one more (by digest, with an explicit partition count so
+    adaptive execution keeps the CPU-heavy shingling spread over every core)
+    keeps one copy of each distinct text.
+    """
     src = bulletin_texts(spark, folder).where(F.col("value") != "")
-    digests = latest_per_path(
-        src.select("path", "modification_time", F.sha2("value", 256).alias("digest"))
-    ).select("path", "digest")
-    # One representative text per digest, chosen by its smallest path; the
-    # shingling runs once per distinct text.
-    reps = digests.groupBy("digest").agg(F.min("path").alias("rep_path"))
+    latest = latest_per_path(
+        src.select("path", "modification_time", F.sha2("value", 256).alias("digest"), "value")
+    )
+    digests = latest.select("path", "digest")
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = (
-        src.select("path", "modification_time", "value")
-        .join(reps, src["path"] == reps["rep_path"], "left_semi")
-        .join(digests, "path")
+        latest.select("digest", "value")
+        .repartition(parts, "digest")
+        .dropDuplicates(["digest"])
+        .select("digest", shingles(F.col("value")).alias("shingles"))
+        .where(F.size("shingles") > 0)
     )
-    texts = latest_per_path(texts).select("digest", shingles(F.col("value")).alias("shingles"))
     # Read three times (signatures and both sides of the verification join):
     # materialise once in the shared checkpoint folder.
     _ensure_checkpoint_dir(spark)
-    return digests, texts.where(F.size("shingles") > 0).checkpoint()
+    return digests, texts.checkpoint()
+
+
+def _mix(x: Column) -> Column:
+    """xorshift64: a cheap bijection of 64-bit values that spreads every input bit."""
+    x = x.bitwiseXOR(F.shiftleft(x, 13))
+    x = x.bitwiseXOR(F.shiftrightunsigned(x, 7))
+    return x.bitwiseXOR(F.shiftleft(x, 17))
+
+
+def _seeds(n: int, seed: int = 17) -> list[int]:
+    import random
+
+    rng = random.Random(seed)
+    return [rng.getrandbits(63) for _ in range(n)]
 
 
 def minhash_signature(texts: DataFrame, key: str, hashes: int) -> DataFrame:
     """``key, sig``: the MinHash signature (``hashes`` values) of each shingle set.
 
-    Shingles are exploded and each of the ``hashes`` hash functions is a
-    seeded 64-bit xxHash; the minimum per function is a plain aggregate, so
-    the work stays in generated JVM code and each task reduces a document's
+    Each shingle is hashed once with 64-bit xxHash; hash function i is that
+    value XOR a fixed random seed, mixed by xorshift (a bijection), so the
+    family costs a few bit operations per shingle.  The minimum per function
+    is a plain aggregate in generated code, and each task reduces a text's
     shingles to one row before the shuffle.
     """
-    exploded = texts.select(key, F.explode("shingles").alias("s"))
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("s"))).alias(f"h{i}") for i in range(hashes)]
+    exploded = texts.select(key, F.explode("shingles").alias("s")).select(key, F.xxhash64("s").alias("h"))
+    mins = [F.min(_mix(F.col("h").bitwiseXOR(F.lit(s)))).alias(f"h{i}") for i, s in enumerate(_seeds(hashes))]
     return exploded.groupBy(key).agg(*mins).select(key, F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
 
 
@@ -109,7 +130,7 @@ def _candidate_pairs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def near_duplicate_bulletins(
-    spark: SparkSession, folder: str, min_similarity: float = 0.7, bands: int = 20, rows: int = 5
+    spark: SparkSession, folder: str, min_similarity: float = 0.7, bands: int = 10, rows: int = 4
 ) -> DataFrame:
     """Pairs of paths (path_a < path_b) whose texts are near copies.
 
@@ -158,7 +179,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def revision_groups(
-    spark: SparkSession, folder: str, min_similarity: float = 0.8, bands: int = 30, rows: int = 5
+    spark: SparkSession, folder: str, min_similarity: float = 0.8, bands: int = 20, rows: int = 4
 ) -> DataFrame:
     """Families of revisions: paths linked by near copies, transitively.
 
