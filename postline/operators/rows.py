@@ -43,13 +43,25 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def spread_after_shuffle(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into at least as many partitions as cores.
+
+    Adaptive execution folds a small shuffle output into few partitions; CPU-
+    heavy work that follows (tokenising, hashing, model fitting) would then run
+    on few cores.  An explicit partition count is kept as asked.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, key)
+
+
 def rank_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
     """Keep rows whose count ranks within the top ``k`` (ties kept), adding ``rank``.
 
     rank = 1 + number of rows with a larger count.  Computed from the histogram
     of count values, which has at most sqrt(2 * total) rows, so the only
-    single-partition step works on that small histogram, and the join back is
-    a broadcast of a table with a proven size bound.
+    single-partition step works on that small histogram.  The join back
+    broadcasts the count values of rank <= k: at most k rows.
     """
     hist = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(count_col).desc()).rowsBetween(Window.unboundedPreceding, -1)

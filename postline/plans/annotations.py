@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.plans.bulletins import latest_fields, requirement_sets_of
-from postline.operators.rows import distinct_rows
+from postline.operators.rows import distinct_rows, spread_after_shuffle
 from postline.session import checkpoint_root
 from postline.sources.tables import class_annotations, field_dictionary
 
@@ -280,8 +280,8 @@ def _featurizer() -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="doc", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
             NGram(n=2, inputCol="tokens", outputCol="bigrams"),
-            HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 16),
-            HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 16),
+            HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 14),
+            HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 14),
             VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         ]
@@ -305,7 +305,7 @@ def _train_and_predict(
     # once in the shared checkpoint folder instead of re-extracting each time.
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    features = _bulletin_features(spark, folder).checkpoint()
+    features = spread_after_shuffle(_bulletin_features(spark, folder), "path").checkpoint()
     labelled = labels.join(features, labels["file_name"] == features["bulletin_name"]).select(
         "path", "file_name", "doc", "y"
     )
@@ -326,7 +326,7 @@ def _train_and_predict(
     indexer = StringIndexer(inputCol="y", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     classes = list(indexer.labels)
     fit_rows = indexer.transform(featurizer.transform(train))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.01)
     if balance:
         counts = train.groupBy("y").agg(F.count(F.lit(1)).alias("_n"))
         total = train.agg(F.count(F.lit(1)).alias("_t"))

@@ -14,6 +14,7 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postline.operators.rows import spread_after_shuffle
 from postline.operators.versions import latest_per_path
 from postline.plans.bulletins import latest_fields
 from postline.session import checkpoint_root
@@ -57,10 +58,8 @@ def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         src.select("path", "modification_time", F.sha2("value", 256).alias("digest"), "value")
     )
     digests = latest.select("path", "digest")
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = (
-        latest.select("digest", "value")
-        .repartition(parts, "digest")
+        spread_after_shuffle(latest.select("digest", "value"), "digest")
         .dropDuplicates(["digest"])
         .select("digest", shingles(F.col("value")).alias("shingles"))
         .where(F.size("shingles") > 0)
@@ -208,7 +207,7 @@ def duties_topic_clusters(spark: SparkSession, folder: str, k: int = 8, seed: in
     k-means are distributed aggregations whose state is bounded by the feature
     dimension and k.  Returns each path with its cluster number.
     """
-    rows = latest_fields(spark, folder, ["duties"]).where(F.col("duties").isNotNull())
+    rows = spread_after_shuffle(latest_fields(spark, folder, ["duties"]).where(F.col("duties").isNotNull()), "path")
     tokens = RegexTokenizer(inputCol="duties", outputCol="words", pattern=r"[^\p{L}]+").transform(rows)
     tokens = StopWordsRemover(inputCol="words", outputCol="terms").transform(tokens)
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16).transform(tokens)
