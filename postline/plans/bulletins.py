@@ -419,3 +419,89 @@ SELECT path, modification_time,
        END AS start_date
 FROM m
 """
+
+
+# Sections in RE2 syntax: a heading line, then everything up to the next heading line.
+_STOP_SQL = (
+    r"ANNUAL SALARY|(?:PROCESS )?NOTES?|DUTIES|REQUIREMENT[A-Z/ ]*|SELECTIVE CERTIFICATION"
+    r"|(?:WHERE|HOW) TO APPLY|APPLICATION (?:DEADLINE|PROCESS)|SELECTION PROCESS"
+)
+
+
+def _section_sql(heading: str) -> str:
+    return (
+        r"regexp_extract(replace(value, chr(13), ''), '(?ms)^[ \t]*(?:" + heading + r"):?[ \t]*\n(.*?)"
+        r"(?:^[ \t]*(?:" + _STOP_SQL + r"):?[ \t]*$|\z)', 1)"
+    )
+
+
+def _clean_sql(expr: str) -> str:
+    trimmed = r"regexp_replace(" + expr + r", '(?m)^[^\S\n]+|[^\S\n]+$', '', 'g')"
+    squeezed = r"regexp_replace(" + trimmed + r", '\n{2,}', chr(10), 'g')"
+    return r"NULLIF(regexp_replace(" + squeezed + r", '^\n+|\n+$', '', 'g'), '')"
+
+
+EXTRACT_REQUIREMENTS_SQL = (
+    "SELECT path, modification_time, "
+    + _clean_sql(_section_sql(r"REQUIREMENT[A-Z/ ]*"))
+    + " AS req FROM bulletin_texts"
+)
+EXTRACT_NOTES_SQL = (
+    "SELECT path, modification_time, " + _clean_sql(_section_sql(r"NOTES?")) + " AS notes FROM bulletin_texts"
+)
+EXTRACT_DUTIES_SQL = (
+    "SELECT path, modification_time, "
+    + _clean_sql(_section_sql(r"DUTIES(?: AND RESPONSIBILITIES)?"))
+    + " AS duties FROM bulletin_texts"
+)
+EXTRACT_JOB_TYPE_SQL = (
+    "SELECT path, modification_time, CASE lower(regexp_extract("
+    + _section_sql(r"REQUIREMENT[A-Z/ ]*")
+    + r", '(?i)\b(full|part)[-\s]time', 1)) WHEN 'full' THEN 'Full-time' WHEN 'part' THEN 'Part-time' END"
+    + " AS job_type FROM bulletin_texts"
+)
+EXTRACT_SCHOOL_TYPE_SQL = (
+    "SELECT path, modification_time, upper(NULLIF(regexp_extract("
+    + _section_sql(r"REQUIREMENT[A-Z/ ]*")
+    + r", '(?i)(college or university|high school|apprenticeship)', 1), '')) AS school_type FROM bulletin_texts"
+)
+EXTRACT_FILE_NAME_SQL = r"""
+SELECT path, modification_time,
+       NULLIF(rtrim(regexp_extract(replace(value, chr(13), ''), '^\s*([^\n\t]*)', 1), ' '), '') AS file_name
+FROM bulletin_texts
+"""
+EXTRACT_POSITION_SQL = EXTRACT_FILE_NAME_SQL.replace("AS file_name", "AS position")
+
+EXTRACT_SALARY_SQL = (
+    r"""
+WITH s AS (
+  SELECT row_number() OVER () AS rid, path, modification_time, """
+    + _section_sql("ANNUAL SALARY")
+    + r""" AS sec
+  FROM bulletin_texts
+),
+a AS (
+  SELECT rid, replace(unnest(regexp_extract_all(sec, '(\d{1,3}(?:,\d{3})+(?:\.\d\d)?)', 1)), ',', '')::DOUBLE AS amount
+  FROM s
+)
+SELECT any_value(s.path) AS path, any_value(s.modification_time) AS modification_time,
+       min(a.amount) AS salary_start, max(a.amount) AS salary_end
+FROM s LEFT JOIN a USING (rid)
+GROUP BY s.rid
+"""
+)
+
+EXTRACT_END_DATE_SQL = r"""
+WITH m AS (
+  SELECT path, modification_time,
+         regexp_extract(replace(value, chr(13), ''),
+           '(?i)must\s+be\s+(?:received|submitted)[^\n]{0,30}?by\s+(?:[a-z]+,?\s+)?([a-z]+)\s+(\d{1,2}),?\s+(\d{4})',
+           ['month', 'day', 'year']) AS s
+  FROM bulletin_texts
+)
+SELECT path, modification_time,
+       CASE WHEN s.year <> '' THEN
+         try_strptime(s.day || ' ' || upper(s.month[1]) || lower(s.month[2:]) || ' ' || s.year, '%d %B %Y')::DATE
+       END AS end_date
+FROM m
+"""

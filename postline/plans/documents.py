@@ -166,3 +166,27 @@ def cross_format_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return js.join(texts, ["classcode", "start_date"]).select(
         "json_path", "text_path", "classcode", "start_date"
     ).distinct()
+
+
+# --- The same computations stated in SQL (DuckDB dialect), for cross-checking -------
+
+SOURCE_GLOB_FILTER_SQL = r"""
+SELECT DISTINCT path, ends_with(regexp_extract(path, '[^/]*$'), '.pdf') AS admitted
+FROM pdf_blobs
+"""
+
+FILE_MANIFEST_SQL = r"""
+WITH a AS (
+  SELECT 'text' AS source_format, path, modification_time, length FROM bulletin_texts
+  UNION ALL SELECT 'json', path, modification_time, length FROM posting_docs
+  UNION ALL SELECT 'pdf', path, modification_time, length FROM pdf_blobs
+),
+v AS (
+  SELECT source_format, (modification_time AT TIME ZONE 'UTC')::DATE AS day, path, modification_time,
+         count(*) AS n, max(length) AS length
+  FROM a GROUP BY ALL
+)
+SELECT source_format, day, sum(n)::BIGINT AS rows, count(DISTINCT path)::BIGINT AS distinct_paths,
+       sum(length)::BIGINT AS bytes, (sum(n) - count(*))::BIGINT AS repeated
+FROM v GROUP BY 1, 2
+"""

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from postline.plans import bulletins as B
+from postline.plans import documents as D
 from postline.plans import landed as L
 from tests.conftest import data_dir, odd_dir
 
@@ -34,6 +35,17 @@ PAIRS = [
     (B.extract_education, B.EXTRACT_EDUCATION_SQL),
     (B.extract_selection, B.EXTRACT_SELECTION_SQL),
     (B.extract_start_date, B.EXTRACT_START_DATE_SQL),
+    (B.extract_requirements, B.EXTRACT_REQUIREMENTS_SQL),
+    (B.extract_notes, B.EXTRACT_NOTES_SQL),
+    (B.extract_duties, B.EXTRACT_DUTIES_SQL),
+    (B.extract_job_type, B.EXTRACT_JOB_TYPE_SQL),
+    (B.extract_school_type, B.EXTRACT_SCHOOL_TYPE_SQL),
+    (B.extract_file_name, B.EXTRACT_FILE_NAME_SQL),
+    (B.extract_position, B.EXTRACT_POSITION_SQL),
+    (B.extract_salary, B.EXTRACT_SALARY_SQL),
+    (B.extract_end_date, B.EXTRACT_END_DATE_SQL),
+    (D.source_glob_filter, D.SOURCE_GLOB_FILTER_SQL),
+    (D.file_manifest, D.FILE_MANIFEST_SQL),
 ]
 
 FOLDERS = [data_dir("sf0.001"), data_dir("sf0.01")] + ([odd_dir()] if odd_dir() else [])
@@ -52,7 +64,7 @@ def _norm(v):
 def duck(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("landed_postings", "bulletin_texts"):
+    for name in ("landed_postings", "bulletin_texts", "posting_docs", "pdf_blobs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
