@@ -298,7 +298,7 @@ def export_results(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def catalog_table(
-    spark: SparkSession, folder: str, name: str = "postings", location: str | None = None
+    spark: SparkSession, folder: str, name: str = "posting_table", location: str | None = None
 ) -> DataFrame:
     """Publish the posting table at a location, register it by name and read it by name.
 
@@ -313,6 +313,7 @@ def catalog_table(
 
 def register_table(spark: SparkSession, name: str, location: str) -> None:
     """Register (or re-point) a catalog table over a Parquet folder."""
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 

@@ -103,3 +103,17 @@ def test_folder_sources_keep_bytes_and_names(spark, scratch):
     got = files.read_binary_files(spark, pdf_dir).collect()
     assert [os.path.basename(r.path) for r in got] == ["a.pdf"]
     assert got[0].content == b"bytes of a.pdf" and got[0].length == len(b"bytes of a.pdf")
+
+
+def test_catalog_table_sees_appends_after_refresh(spark, scratch):
+    from postline.plans import landed
+    from tests.conftest import data_dir
+
+    location = f"{scratch}/table"
+    first = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test", location=location)
+    n = first.count()
+    spark.read.parquet(f"{data_dir('sf0.001')}/landed_postings.parquet").limit(3).write.mode("append").parquet(location)
+    landed.refresh_table(spark, "posting_table_test")
+    assert spark.table("posting_table_test").count() == n + 3
+    again = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test", location=f"{scratch}/t2")
+    assert again.count() == n
