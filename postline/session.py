@@ -22,6 +22,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Bulletins are a few kB each: charge less than the default 4 MB per file
     # when packing small files into scan tasks.
     "spark.sql.files.openCostInBytes": "1048576",
+    # Streaming state (paths already read, recent content digests, open
+    # windows) kept in RocksDB off the JVM heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
