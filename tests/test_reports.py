@@ -296,5 +296,51 @@ def test_approx_distinct_is_close(spark, folder):
             c.add(H.classcode(r["value"]))
     for row in B.approx_distinct_titles(spark, folder).collect():
         t, c = exact[row.open_year]
-        assert abs(row.titles - len(t)) <= max(1, 0.05 * len(t))
-        assert abs(row.classes - len(c)) <= max(1, 0.05 * len(c))
+        assert abs(row.titles - len(t)) <= 0.05 * len(t)
+        assert abs(row.classes - len(c)) <= 0.05 * len(c)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_validate_annotations_against_dictionary(spark, folder):
+    dictionary = {r["field_name"].lower(): r for r in _rows(folder, "field_dictionary")}
+    want = []
+    for a in _rows(folder, "class_annotations"):
+        for field, value in a.items():
+            d = dictionary.get(field)
+            if d is None:
+                continue
+            text = None if value is None else (str(value) if not isinstance(value, float) else repr(value))
+            if isinstance(value, dt.date):
+                text = value.isoformat()
+            allowed = d["allowable_values"]
+            codes = allowed.split("|") if allowed and re.fullmatch(r"[A-Z0-9_ |]+", allowed) else None
+            if text is None and d["accepts_nulls"] == "No":
+                want.append((a["file_name"], a["requirement_set_id"], field, text, "null_not_allowed"))
+            if text is not None and codes is not None and any(p not in codes for p in text.split("|")):
+                want.append((a["file_name"], a["requirement_set_id"], field, text, "value_not_allowed"))
+            if field == "job_class_no" and (text is None or not re.fullmatch(r"[0-9]{4}", text)):
+                want.append((a["file_name"], a["requirement_set_id"], field, text, "bad_code"))
+    assert _got(A.validate_annotations_against_dictionary(spark, folder)) == _want(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_salary_percentiles_within_one_percent_of_rank(spark, folder):
+    import math
+
+    from postline.plans import landed as L
+
+    rows = {tuple(sorted(r.items())) for r in _rows(folder, "landed_postings")}
+    by_year = defaultdict(list)
+    for r in map(dict, rows):
+        if r["salary_start"] is not None and r["start_date"] is not None:
+            by_year[r["start_date"].year].append(r["salary_start"])
+    got = {r.open_year: r for r in L.salary_percentiles_approx(spark, folder).collect()}
+    assert set(got) == set(by_year)
+    for year, values in by_year.items():
+        values.sort()
+        n = len(values)
+        assert got[year].n == n
+        for q, v in ((0.25, got[year].p25), (0.5, got[year].p50), (0.75, got[year].p75), (0.9, got[year].p90)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n
