@@ -76,8 +76,3 @@ def extract_fields(
     outputs = [rules[f].build(ctx).cast(rules[f].dtype).alias(f) for f in fields]
     outputs += [fn(ctx["doc"]).alias(name) for name, fn in custom.items()]
     return cur.select(*[F.col(k) for k in keep], *outputs)
-
-
-def field_types(fields: Iterable[str], profile: str = "intended") -> dict[str, str]:
-    rules = PROFILES[profile]
-    return {f: rules[f].dtype for f in fields}

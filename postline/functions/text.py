@@ -18,10 +18,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lit_str(value: str) -> Column:
-    return F.lit(value)
-
-
 def strip_cr(text: Column) -> Column:
     """The document with every carriage return removed (CRLF and LF files read alike)."""
     return F.regexp_replace(text, "\r", "")
@@ -37,10 +33,6 @@ def capture_all(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
-def contains(text: Column, pattern: str) -> Column:
-    return text.rlike(pattern)
-
-
 def section_pattern(heading: str, stop: str) -> str:
     """Regex capturing the lines under a heading line up to the next stop heading.
 

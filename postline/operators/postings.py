@@ -156,8 +156,3 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def posting_record(df: DataFrame) -> DataFrame:
-    """Select the intended record's columns in order."""
-    return df.select(*POSTING_COLUMNS)

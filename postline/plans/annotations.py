@@ -237,13 +237,6 @@ def annotation_export(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*EXPORT_FIELDS)
 
 
-def export_fields_in_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Export fields the dictionary does not describe (empty when the two agree)."""
-    names = field_dictionary(spark, folder).select(F.lower("field_name").alias("field"))
-    fields = spark.createDataFrame([(f,) for f in EXPORT_FIELDS], "field string")
-    return fields.join(names, "field", "left_anti")
-
-
 # --- learned fields -----------------------------------------------------------------
 
 
