@@ -505,3 +505,71 @@ SELECT path, modification_time,
        END AS end_date
 FROM m
 """
+
+_TITLE_SQL = r"NULLIF(rtrim(regexp_extract(replace(value, chr(13), ''), '^\s*([^\n\t]*)', 1), ' '), '')"
+_CLASSCODE_SQL = r"NULLIF(regexp_extract(replace(value, chr(13), ''), '(?i)Class\s+Code:\s*(\d+)', 1), '')"
+
+TOP_TITLES_SQL = (
+    r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+c AS (
+  SELECT position, count(*) AS postings
+  FROM (SELECT """
+    + _TITLE_SQL
+    + r""" AS position FROM l)
+  WHERE position IS NOT NULL GROUP BY 1
+),
+r AS (SELECT position, postings, 1 + (SELECT count(*) FROM c AS o WHERE o.postings > c.postings) AS rank FROM c)
+SELECT position, postings::BIGINT AS postings, rank::INT AS rank FROM r WHERE rank <= 20
+"""
+)
+
+EXACT_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH l AS (
+  SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts WHERE value <> '' GROUP BY path
+),
+g AS (SELECT value, min(path) AS group_path, count(*) AS copies FROM l GROUP BY value HAVING count(*) >= 2)
+SELECT l.path, g.group_path, g.copies::BIGINT AS copies FROM l JOIN g USING (value)
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH e AS (
+  SELECT path, arg_min(value, modification_time) AS value, min(modification_time) AS arrival
+  FROM bulletin_texts GROUP BY path
+),
+m AS (
+  SELECT path, arrival,
+         regexp_extract(replace(value, chr(13), ''),
+           '(?i)Open\s+Date:\s*(\d{1,2})-(\d{1,2})-(\d{2})\b', ['mm', 'dd', 'yy']) AS s
+  FROM e
+),
+d AS (
+  SELECT path, arrival,
+         CASE WHEN s.yy <> '' THEN
+           try_strptime(
+             (CASE WHEN s.yy >= '69' THEN 1900 ELSE 2000 END + TRY_CAST(s.yy AS INT))::VARCHAR || '-' || s.mm || '-' || s.dd,
+             '%Y-%m-%d')::DATE
+         END AS start_date
+  FROM m
+)
+SELECT path, start_date, arrival, ((arrival AT TIME ZONE 'UTC')::DATE - start_date)::INT AS days_late
+FROM d
+WHERE start_date IS NOT NULL AND (arrival AT TIME ZONE 'UTC')::DATE - start_date > 90
+"""
+
+CLASSCODE_TITLE_CONFLICTS_SQL = (
+    r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+p AS (
+  SELECT """
+    + _CLASSCODE_SQL
+    + r""" AS classcode, upper(regexp_replace("""
+    + _TITLE_SQL
+    + r""", ' REVISED$', '')) AS title
+  FROM l
+),
+t AS (SELECT classcode, title, count(*) AS n FROM p WHERE classcode IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2)
+SELECT classcode, count(*)::BIGINT AS titles, sum(n)::BIGINT AS bulletins, arg_min(title, (-n, title)) AS top_title
+FROM t GROUP BY classcode HAVING count(*) >= 2
+"""
+)

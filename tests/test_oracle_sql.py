@@ -44,6 +44,10 @@ PAIRS = [
     (B.extract_position, B.EXTRACT_POSITION_SQL),
     (B.extract_salary, B.EXTRACT_SALARY_SQL),
     (B.extract_end_date, B.EXTRACT_END_DATE_SQL),
+    (B.top_titles, B.TOP_TITLES_SQL),
+    (B.exact_duplicate_documents, B.EXACT_DUPLICATE_DOCUMENTS_SQL),
+    (B.late_arrivals, B.LATE_ARRIVALS_SQL),
+    (B.classcode_title_conflicts, B.CLASSCODE_TITLE_CONFLICTS_SQL),
     (D.source_glob_filter, D.SOURCE_GLOB_FILTER_SQL),
     (D.file_manifest, D.FILE_MANIFEST_SQL),
 ]
