@@ -234,7 +234,32 @@ def annotation_export(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("string").alias("entry_salary_dwp"),
         F.col("start_date").alias("open_date"),
     )
-    return out.select(*EXPORT_FIELDS)
+    return _keep_allowed_codes(out, field_dictionary(spark, folder)).select(*EXPORT_FIELDS)
+
+
+# Drafted export fields whose values must come from a dictionary code list.
+_CODED = ["school_type", "full_time_part_time", "drivers_license_req", "exam_type"]
+
+
+def _keep_allowed_codes(export: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Blank drafted values that the dictionary's code list for their field does not allow.
+
+    The dictionary is folded into one row of code lists (one per coded field)
+    before it meets the export, so the broadcast is a single row.
+    """
+    codes = F.when(F.col("allowable_values").rlike(r"^[A-Z0-9_ |]+\z"), F.split("allowable_values", r"\|"))
+    rows = dictionary.select(F.lower("field_name").alias("field"), codes.alias("codes")).where(
+        F.col("field").isin(_CODED)
+    )
+    folded = rows.agg(*[F.max(F.when(F.col("field") == c, F.col("codes"))).alias(f"_codes_{c}") for c in _CODED])
+    joined = export.crossJoin(F.broadcast(folded))
+    kept = {
+        c: F.when(
+            F.col(f"_codes_{c}").isNull() | F.array_contains(F.col(f"_codes_{c}"), F.col(c)), F.col(c)
+        ).alias(c)
+        for c in _CODED
+    }
+    return joined.select(*[kept.get(c, F.col(c)) for c in EXPORT_FIELDS])
 
 
 # --- learned fields -----------------------------------------------------------------

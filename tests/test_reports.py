@@ -344,3 +344,17 @@ def test_salary_percentiles_within_one_percent_of_rank(spark, folder):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n
+
+
+def test_annotation_export_fields_and_codes(spark):
+    folder = data_dir("sf0.001")
+    export = A.annotation_export(spark, folder)
+    assert export.columns == A.EXPORT_FIELDS
+    dictionary = {r["field_name"].lower(): r["allowable_values"] for r in _rows(folder, "field_dictionary")}
+    rows = export.collect()
+    for field in ("school_type", "full_time_part_time", "drivers_license_req"):
+        allowed = set(dictionary[field].split("|"))
+        assert {r[field] for r in rows} - {None} <= allowed
+    latest = _latest(_rows(folder, "bulletin_texts"))
+    with_req = {p for p, r in latest.items() if H.requirements(r["value"])}
+    assert {r["file_name"] for r in rows} <= {p.rsplit("/", 1)[-1] for p in with_req}
