@@ -573,3 +573,31 @@ SELECT classcode, count(*)::BIGINT AS titles, sum(n)::BIGINT AS bulletins, arg_m
 FROM t GROUP BY classcode HAVING count(*) >= 2
 """
 )
+
+EDUCATION_MIX_SQL = (
+    r"""
+WITH l AS (
+  SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path
+),
+x AS (
+  SELECT regexp_extract(replace(value, chr(13), ''),
+           '(?i)Open\s+Date:\s*(\d{1,2})-(\d{1,2})-(\d{2})\b', ['mm', 'dd', 'yy']) AS s,
+         upper(NULLIF(regexp_extract("""
+    + _section_sql(r"REQUIREMENT[A-Z/ ]*")
+    + r""", '(?i)(college or university|high school|apprenticeship)', 1), '')) AS school_type
+  FROM l WHERE value <> ''
+),
+y AS (
+  SELECT year(CASE WHEN s.yy <> '' THEN
+           try_strptime(
+             (CASE WHEN s.yy >= '69' THEN 1900 ELSE 2000 END + TRY_CAST(s.yy AS INT))::VARCHAR || '-' || s.mm || '-' || s.dd,
+             '%Y-%m-%d')::DATE END)::INT AS open_year,
+         school_type
+  FROM x
+),
+c AS (SELECT open_year, school_type, count(*) AS bulletins FROM y GROUP BY ALL)
+SELECT open_year, school_type, bulletins::BIGINT AS bulletins,
+       bulletins / sum(bulletins) OVER (PARTITION BY open_year) AS share
+FROM c
+"""
+)
