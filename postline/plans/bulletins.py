@@ -601,3 +601,19 @@ SELECT open_year, school_type, bulletins::BIGINT AS bulletins,
 FROM c
 """
 )
+
+SELECTION_STAGE_COUNTS_SQL = r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+s AS (
+  SELECT path,
+         regexp_extract_all(replace(value, chr(13), ''),
+           '([A-Z][A-Za-z-]*(?: [A-Z][A-Za-z-]*)*)[ \t]*\.[. \t]{4,}(?:\d{1,3}%|Advisory|Qualifying)', 1) AS stages
+  FROM l
+),
+w AS (SELECT count(*) AS total FROM s WHERE len(stages) > 0),
+u AS (SELECT path, unnest(stages) AS stage FROM s),
+c AS (SELECT stage, count(*) AS occurrences, count(DISTINCT path) AS bulletins FROM u GROUP BY stage)
+SELECT stage, occurrences::BIGINT AS occurrences, bulletins::BIGINT AS bulletins,
+       bulletins / (SELECT total FROM w) AS share
+FROM c
+"""

@@ -46,6 +46,7 @@ PAIRS = [
     (B.extract_end_date, B.EXTRACT_END_DATE_SQL),
     (B.top_titles, B.TOP_TITLES_SQL),
     (B.education_mix, B.EDUCATION_MIX_SQL),
+    (B.selection_stage_counts, B.SELECTION_STAGE_COUNTS_SQL),
     (B.exact_duplicate_documents, B.EXACT_DUPLICATE_DOCUMENTS_SQL),
     (B.late_arrivals, B.LATE_ARRIVALS_SQL),
     (B.classcode_title_conflicts, B.CLASSCODE_TITLE_CONFLICTS_SQL),
