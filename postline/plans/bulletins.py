@@ -617,3 +617,27 @@ SELECT stage, occurrences::BIGINT AS occurrences, bulletins::BIGINT AS bulletins
        bulletins / (SELECT total FROM w) AS share
 FROM c
 """
+
+EXPERIENCE_DISTRIBUTION_SQL = (
+    r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+s AS (SELECT path, value, """
+    + _section_sql("ANNUAL SALARY")
+    + r""" AS sec FROM l WHERE value <> ''),
+a AS (
+  SELECT path, replace(unnest(regexp_extract_all(sec, '(\d{1,3}(?:,\d{3})+(?:\.\d\d)?)', 1)), ',', '')::DOUBLE AS amount
+  FROM s
+),
+m AS (SELECT path, min(amount) AS lo, max(amount) AS hi FROM a GROUP BY path),
+e AS (
+  SELECT lower(NULLIF(regexp_extract(replace(s.value, chr(13), ''),
+           '(?i)\b(one|two|three|four|five|six|seven|eight|nine|ten)\s+years?\s+of\s+full[-\s]time', 1), '')) AS w,
+         m.lo, m.hi
+  FROM s LEFT JOIN m USING (path)
+)
+SELECT CASE w WHEN 'one' THEN 1 WHEN 'two' THEN 2 WHEN 'three' THEN 3 WHEN 'four' THEN 4 WHEN 'five' THEN 5
+              WHEN 'six' THEN 6 WHEN 'seven' THEN 7 WHEN 'eight' THEN 8 WHEN 'nine' THEN 9 WHEN 'ten' THEN 10 END AS years,
+       count(*)::BIGINT AS bulletins, avg(lo) AS mean_salary_start, avg(hi) AS mean_salary_end
+FROM e GROUP BY 1
+"""
+)

@@ -47,6 +47,7 @@ PAIRS = [
     (B.top_titles, B.TOP_TITLES_SQL),
     (B.education_mix, B.EDUCATION_MIX_SQL),
     (B.selection_stage_counts, B.SELECTION_STAGE_COUNTS_SQL),
+    (B.experience_distribution, B.EXPERIENCE_DISTRIBUTION_SQL),
     (B.exact_duplicate_documents, B.EXACT_DUPLICATE_DOCUMENTS_SQL),
     (B.late_arrivals, B.LATE_ARRIVALS_SQL),
     (B.classcode_title_conflicts, B.CLASSCODE_TITLE_CONFLICTS_SQL),
