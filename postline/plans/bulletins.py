@@ -641,3 +641,16 @@ SELECT CASE w WHEN 'one' THEN 1 WHEN 'two' THEN 2 WHEN 'three' THEN 3 WHEN 'four
 FROM e GROUP BY 1
 """
 )
+
+DUTIES_TERM_FREQUENCY_SQL = (
+    r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+d AS (SELECT path, """
+    + _clean_sql(_section_sql(r"DUTIES(?: AND RESPONSIBILITIES)?"))
+    + r""" AS duties FROM l),
+w AS (SELECT path, lower(unnest(regexp_extract_all(duties, '(\p{L}+)', 1))) AS word FROM d WHERE duties IS NOT NULL),
+c AS (SELECT word, count(*) AS occurrences, count(DISTINCT path) AS bulletins FROM w GROUP BY word),
+r AS (SELECT *, rank() OVER (ORDER BY occurrences DESC) AS rk FROM c)
+SELECT word, occurrences::BIGINT AS occurrences, bulletins::BIGINT AS bulletins FROM r WHERE rk <= 100
+"""
+)
