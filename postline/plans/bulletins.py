@@ -654,3 +654,23 @@ r AS (SELECT *, rank() OVER (ORDER BY occurrences DESC) AS rk FROM c)
 SELECT word, occurrences::BIGINT AS occurrences, bulletins::BIGINT AS bulletins FROM r WHERE rk <= 100
 """
 )
+
+KEYWORD_SEARCH_SQL = (
+    r"""
+WITH l AS (SELECT path, arg_max(value, modification_time) AS value FROM bulletin_texts GROUP BY path),
+d AS (
+  SELECT path, """
+    + _clean_sql(_section_sql(r"DUTIES(?: AND RESPONSIBILITIES)?"))
+    + " AS duties, "
+    + _TITLE_SQL
+    + " AS position, "
+    + _CLASSCODE_SQL
+    + r""" AS classcode
+  FROM l
+)
+SELECT path, position, classcode FROM d
+WHERE duties IS NOT NULL
+  AND list_contains(string_split_regex(lower(duties), '[^\p{L}\p{N}]+'), 'inspects')
+  AND list_contains(string_split_regex(lower(duties), '[^\p{L}\p{N}]+'), 'storage')
+"""
+)

@@ -49,6 +49,7 @@ PAIRS = [
     (B.selection_stage_counts, B.SELECTION_STAGE_COUNTS_SQL),
     (B.experience_distribution, B.EXPERIENCE_DISTRIBUTION_SQL),
     (B.duties_term_frequency, B.DUTIES_TERM_FREQUENCY_SQL),
+    (B.keyword_search, B.KEYWORD_SEARCH_SQL),
     (B.exact_duplicate_documents, B.EXACT_DUPLICATE_DOCUMENTS_SQL),
     (B.late_arrivals, B.LATE_ARRIVALS_SQL),
     (B.classcode_title_conflicts, B.CLASSCODE_TITLE_CONFLICTS_SQL),
