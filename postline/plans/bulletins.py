@@ -674,3 +674,23 @@ WHERE duties IS NOT NULL
   AND list_contains(string_split_regex(lower(duties), '[^\p{L}\p{N}]+'), 'storage')
 """
 )
+
+REWRITTEN_PATHS_SQL = (
+    r"""
+WITH r AS (SELECT DISTINCT path, modification_time, length, value FROM bulletin_texts),
+s AS (SELECT path, modification_time, """
+    + _section_sql("ANNUAL SALARY")
+    + r""" AS sec FROM r),
+a AS (
+  SELECT path, modification_time,
+         replace(unnest(regexp_extract_all(sec, '(\d{1,3}(?:,\d{3})+(?:\.\d\d)?)', 1)), ',', '')::DOUBLE AS amount
+  FROM s
+),
+m AS (SELECT path, modification_time, max(amount) AS hi FROM a GROUP BY 1, 2),
+v AS (SELECT s.path, s.modification_time, m.hi FROM s LEFT JOIN m USING (path, modification_time))
+SELECT path, count(DISTINCT modification_time)::BIGINT AS versions,
+       min(modification_time) AS first_seen, max(modification_time) AS last_seen,
+       arg_min_null(hi, modification_time) AS first_salary_end, arg_max_null(hi, modification_time) AS last_salary_end
+FROM v GROUP BY path HAVING count(DISTINCT modification_time) >= 2
+"""
+)

@@ -50,6 +50,7 @@ PAIRS = [
     (B.experience_distribution, B.EXPERIENCE_DISTRIBUTION_SQL),
     (B.duties_term_frequency, B.DUTIES_TERM_FREQUENCY_SQL),
     (B.keyword_search, B.KEYWORD_SEARCH_SQL),
+    (B.rewritten_paths, B.REWRITTEN_PATHS_SQL),
     (B.exact_duplicate_documents, B.EXACT_DUPLICATE_DOCUMENTS_SQL),
     (B.late_arrivals, B.LATE_ARRIVALS_SQL),
     (B.classcode_title_conflicts, B.CLASSCODE_TITLE_CONFLICTS_SQL),
