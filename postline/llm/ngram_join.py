@@ -18,6 +18,7 @@ between different components are counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from postline.operators.components import connected_components, stored
 #: An n-gram is frequent when this share of the documents holds it.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
 FREQUENT_SHARE = 0.002
+#: Columns also fall into this many parts by their hash.  Two rows share at most the smaller
+#: count in every part, which rules out most pairs without a look at their columns.
+PARTS = 128
 #: Sets of a class up to this many may be looked up by broadcasting their ids (8 bytes each).
 BROADCAST_IDS = 1_000_000
 
@@ -77,15 +81,20 @@ def _possible(overlap: Column, left: Column, n_a: Column, n_b: Column, percent:
     return (overlap + left) * (100 + percent) >= percent * (n_a + n_b)
 
 
-def _surviving(pairs: DataFrame, percent: int) -> DataFrame:
+def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Sum the counts of the first block per pair and discard pairs that cannot reach the threshold."""
+    possible = partial(_possible, n_a=F.col("n_a"), n_b=F.col("n_b"), percent=percent)
     sums = pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("overlap"),
         F.min("left").alias("left"),
         F.first("n_a").alias("n_a"),
         F.first("n_b").alias("n_b"),
     )
-    return sums.where(_possible(F.col("overlap"), F.col("left"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    sums = sums.where(possible(F.col("overlap"), F.col("left")))
+    for end in "ab":
+        sums = sums.join(classes.select(F.col("class").alias(end), F.col("parts").alias(f"parts_{end}")), end)
+    shared = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return sums.where(possible(shared, F.lit(0))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -106,7 +115,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, pe
             yield pa.record_batch({"class": ids[keep], "grams": pa.ListArray.from_arrays(offsets, values)})
 
     rows = docs.join(wanted, "id").select("class", "text").mapInArrow(columns, "class long, grams array<long>")
-    rows = stored(rows.dropDuplicates(["class"]), "sets")
+    rows = stored(rows, "sets")
     left, right = (rows.select(F.col("class").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -140,41 +149,48 @@ def ngram_components(
     frequent = spark.sparkContext.broadcast(frequent_ngrams(docs, "text", size))
 
     def first_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # of copies, a task hands on the columns once
         for batch in batches:
-            n, classes, heads = [], [], []
+            n, classes, heads, parts = [], [], [], []
             for grams in _sets(batch.column(1), size, frequent.value):
                 n.append(len(grams))
                 classes.append(_class_of(grams))
-                heads.append(grams[: len(grams) + (len(grams) > 0) - -(-percent * len(grams) // 100)].view(np.int64))
+                if len(grams) and classes[-1] not in seen:
+                    seen.add(classes[-1])
+                    heads.append(grams[: len(grams) + 1 - -(-percent * len(grams) // 100)].view(np.int64))
+                    parts.append(np.bincount((grams % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
+                else:
+                    heads.append(np.zeros(0, np.int64))
+                    parts.append(None)
             offsets = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             yield pa.record_batch({
                 "id": batch.column(0),
                 "n": pa.array(n, pa.int64()),
                 "class": pa.array(classes, pa.int64()),
                 "head": pa.ListArray.from_arrays(offsets, np.concatenate([*heads, np.zeros(0, np.int64)])),
+                "parts": pa.array(parts, pa.list_(pa.int32())),
             })
 
-    rows = stored(docs.mapInArrow(first_block, "id long, n long, class long, head array<long>"), "incidence")
+    schema = "id long, n long, class long, head array<long>, parts array<int>"
+    rows = stored(docs.mapInArrow(first_block, schema), "incidence")
     classes = stored(
-        rows.where("n > 0").groupBy("class").agg(
-            F.min("id").alias("first"), F.first("n").alias("n"), F.first("head").alias("head")
-        ),
-        "classes",
+        rows.where("n > 0").groupBy("class").agg(F.min("id").alias("first"), F.max("parts").alias("parts")), "classes"
     )
-    entries = classes.select("class", "n", F.posexplode("head").alias("at", "gram"))
+    entries = rows.select("class", "n", F.posexplode("head").alias("at", "gram"))
     same = Window.partitionBy("gram")
     entries = entries.select(
         "gram", "class", "n", (F.col("n") - F.col("at") - 1).alias("rest"),
         F.min(F.struct("class", "n", (F.col("n") - F.col("at") - 1).alias("rest"))).over(same).alias("pivot"),
         F.max("class").over(same).alias("last"),
     )
-    entries = stored(entries.where("last != pivot.class").drop("last"), "entries")
+    entries = entries.where("last != pivot.class").drop("last").dropDuplicates(["gram", "class"])
+    entries = stored(entries, "entries")
 
     pairs = entries.where("class != pivot.class").select(
         F.col("pivot.class").alias("a"), F.col("class").alias("b"),
         F.col("pivot.n").alias("n_a"), F.col("n").alias("n_b"), F.least("rest", "pivot.rest").alias("left"),
     )
-    links = stored(_linked(_surviving(_in_reach(pairs, percent), percent), docs, classes, size, percent), "links")
+    links = stored(_linked(_surviving(_in_reach(pairs, percent), classes, percent), docs, classes, size, percent), "links")
     joined = connected_components(links, "a", "b")
 
     entries = entries.drop("pivot").join(joined.withColumnRenamed("node", "class"), "class", "left")
@@ -193,7 +209,7 @@ def ngram_components(
         F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
         F.least("x.rest", "y.rest").alias("left"),
     )
-    more = _linked(_surviving(pairs, percent), docs, classes, size, percent)
+    more = _linked(_surviving(pairs, classes, percent), docs, classes, size, percent)
     joined = connected_components(links.union(more), "a", "b")
 
     named = classes.select("class", F.col("first").alias("class_id")).join(
@@ -201,7 +217,7 @@ def ngram_components(
     ).withColumn("component", F.coalesce("component", "class"))
     lowest = named.groupBy("component").agg(F.min("class_id").alias("component_id"))
     named = named.join(lowest, "component").select("class", "class_id", "component_id")
-    return rows.drop("head").join(named.withColumn("n", F.lit(1)).drop("n"), "class", "left").select(
+    return rows.select("id", "n", "class").join(named, "class", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
