@@ -30,7 +30,7 @@ from postline.operators.components import connected_components, stored
 
 #: An n-gram is frequent when this share of the documents holds it.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
-FREQUENT_SHARE = 0.002
+FREQUENT_SHARE = 0.0005
 #: Columns also fall into this many parts by their hash.  Two rows share at most the smaller
 #: count in every part, which rules out most pairs without a look at their columns.
 PARTS = 128
@@ -204,7 +204,12 @@ def ngram_components(
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("x.class") < F.col("y.class"))
         & (F.col("x.n") >= _needed(F.col("y.n"), percent))
-        & (F.col("y.n") >= _needed(F.col("x.n"), percent)),
+        & (F.col("y.n") >= _needed(F.col("x.n"), percent))
+        # At most this column, all columns before it and all after it are shared.
+        & _possible(
+            F.least(F.col("x.n") - F.col("x.rest"), F.col("y.n") - F.col("y.rest")),
+            F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), percent,
+        ),
     ).select(
         F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
         F.least("x.rest", "y.rest").alias("left"),

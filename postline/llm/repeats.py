@@ -6,8 +6,8 @@ string belongs to the anchor picked for it, and neighbouring strings with one an
 fragment.  Texts are thus compared only between fragments of equal anchors:
 
 * Of equal fragments only the first stays.
-* Different fragments of one anchor are joined to a block of text.  The
-  block's Burrows-Wheeler transform is searched breadth-first: strings are
+* Different fragments of one anchor are cut into parts by their place around it, and parts of equal
+  context are joined to a block of text.  The block's Burrows-Wheeler transform is searched breadth-first: strings are
   extended backwards, shortest first, and each step settles the common prefixes of
   one length.  It stops at ``length``; sorted suffixes that no step has told apart by then begin
   with the same ``length`` bytes.
@@ -19,15 +19,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.llm.text import BLOCK_BYTES, blocks, running_hash, span_hash
 from postline.operators.components import stored
 
-ANCHOR = 24
-#: Bytes per block of joined fragments; positions fit 20 bits, so that suffixes sort as plain integers.
-_JOINED = (1 << 20) - 256
+ANCHOR, STEP = 24, 16
+#: Bytes of joined fragments after which a block ends with the current anchor.  In blocks of up to
+#: 2**20 bytes suffixes sort as plain integers; only a very common anchor makes a larger one.
+_JOINED = 1 << 19
 _PLACE = np.uint64((1 << 24) - 1)
 _NO_ID = -(2**63)
 
@@ -44,9 +46,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, fragment hash, document, first string and number of strings of all fragments."""
+    """Anchor hash, fragment hash, document, first string, number of strings and anchor's distance of all fragments."""
     if len(data) < length:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4
     sums = running_hash(data)
     places = np.arange(len(data) - ANCHOR + 1)
     hashes = span_hash(sums, places, places + ANCHOR)
@@ -61,27 +63,46 @@ def fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     number = np.diff(np.append(np.cumsum(inside)[first] - 1, inside.sum()))
     return (
         hashes[picked[first].astype(np.int64)], span_hash(sums, first, first + number + length - 1),
-        document[first], first - offsets[document[first]], number,
+        document[first], first - offsets[document[first]], number, picked[first].astype(np.int64) - first,
     )
 
 
+def _by_context(raw: bytes, start: int, number: int, distance: int, length: int) -> Iterator[tuple[int, int, bytes]]:
+    """Cut a fragment where its strings' distance to the anchor passes a multiple of ``STEP``.
+
+    All strings of a part then share the bytes around the anchor but for ``STEP`` at the
+    ends; their hash is a far rarer key than the anchor.  Gives key, first string and bytes.
+    """
+    anchor, end = start + distance, start + number
+    while start < end:
+        far = (anchor - start) // STEP
+        stop = min(end, anchor - far * STEP + 1)
+        shared = raw[anchor - far * STEP : anchor - (far + 1) * STEP + 1 + length]
+        yield xxhash.xxh3_64_intdigest(shared, seed=far) - (1 << 63), start, raw[start : stop - 1 + length]
+        start = stop
+
+
 def _suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions sorted by at least the next ``depth`` bytes; zeros follow the end."""
     n, known = len(text), 5
-    place = np.arange(n, dtype=np.uint64)
+    small, place = n <= 1 << 20, np.arange(n, dtype=np.uint64)
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(known):
         key = key << np.uint64(8) | padded[k : n + k]
     while True:
-        ranked = np.sort(key << np.uint64(20) | place)
-        order = (ranked & np.uint64((1 << 20) - 1)).astype(np.int64)
+        if small:
+            ranked = np.sort(key << np.uint64(20) | place)
+            order, ranked = (ranked & np.uint64((1 << 20) - 1)).astype(np.int64), ranked >> np.uint64(20)
+        else:
+            order = np.argsort(key)
+            ranked = key[order]
         if known >= depth:
             return order
-        rank = np.zeros(2 * n + 1, np.uint64)
-        rank[order[1:]] = np.cumsum((ranked[1:] >> np.uint64(20)) != (ranked[:-1] >> np.uint64(20)))
-        rank[:n] += np.uint64(1)
-        key = rank[:n] << np.uint64(20) | rank[np.minimum(np.arange(n) + known, n)]
+        rank = np.zeros(n + 1, np.uint64)
+        rank[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
+        rank[:n] += np.uint64(1)  # 0 stands for the end
+        key = rank[:n] << np.uint64(20 if small else 32) | rank[np.minimum(np.arange(n) + known, n)]
         known *= 2
 
 
@@ -130,8 +151,8 @@ def _repeated(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     order, group = equal_strings(text, length)
     owner = np.searchsorted(begin, order, "right") - 1
     whole = (order >= begin[0]) & (order + length <= (begin + sizes)[owner])
-    packed = np.sort(group[whole].astype(np.int64) << 20 | order[whole])
-    group, place = packed >> 20, packed & ((1 << 20) - 1)
+    packed = np.sort(group[whole].astype(np.int64) << 32 | order[whole])
+    group, place = packed >> 32, packed & ((1 << 32) - 1)
     owner = np.searchsorted(begin, place, "right") - 1
     ids, texts = np.array([r[0] for r in rows])[owner], np.array([r[1] >> 40 for r in rows])[owner]
     same = np.concatenate(([False], group[1:] == group[:-1]))
@@ -180,14 +201,15 @@ def remove_repeats(
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for block in blocks(batch.column(1), BLOCK_BYTES):
-                anchor, fragment, document, start, number = fragments(block.data, block.offsets, length)
+                anchor, fragment, document, start, number, distance = fragments(block.data, block.offsets, length)
                 document = document + block.first
                 yield pa.record_batch({
                     "anchor": anchor.view(np.int64), "fragment": fragment.view(np.int64), "id": ids[document],
                     "place": tags[document] << 40 | start, "number": number.astype(np.int32),
+                    "distance": distance.astype(np.int32),
                 })
 
-    found = docs.select("id", "text", "tag").mapInArrow(cut, "anchor long, fragment long, id long, place long, number int")
+    found = docs.select("id", "text", "tag").mapInArrow(cut, "anchor long, fragment long, id long, place long, number int, distance int")
     equal = Window.partitionBy("anchor", "fragment").orderBy("id", "place")
     before = F.lag(F.struct("id", "place")).over(equal)
     text_of = F.shiftright(F.col("place"), 40)
@@ -201,42 +223,44 @@ def remove_repeats(
     found = stored(found.where("repeats or differ").drop("fragment", "differ"), "fragments")
 
     wanted = found.where("not repeats").groupBy("id", text_of.alias("tag")).agg(
-        F.collect_set(F.struct("anchor", "place", "number")).alias("parts")
+        F.collect_set(F.struct("place", "number", "distance")).alias("parts")
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 raw, parts = batch.column(1)[k].as_py().encode(), batch.column(2)[k].values
-                anchor, place, number = (parts.field(x).to_numpy() for x in range(3))
-                start = place & ((1 << 40) - 1)
-                yield pa.record_batch({
-                    "anchor": anchor, "id": np.full(len(anchor), batch.column(0)[k].as_py()), "place": place,
-                    "bytes": pa.array([raw[a : a + n + length - 1] for a, n in zip(start, number, strict=True)], pa.binary()),
-                })
+                own, tag = batch.column(0)[k].as_py(), parts.field(0)[0].as_py() >> 40 << 40
+                places = (parts.field(0).to_numpy() - tag).tolist()
+                spans = zip(places, parts.field(1).to_pylist(), parts.field(2).to_pylist(), strict=True)
+                rows = [(key, own, tag + start, part) for span in spans for key, start, part in _by_context(raw, *span, length)]
+                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["context", "id", "place", "bytes"])
 
     parts = docs.join(wanted, ["id", "tag"]).select("id", "text", "parts")
-    parts = parts.mapInArrow(fetch, "anchor long, id long, place long, bytes binary").repartition("anchor")
+    parts = parts.mapInArrow(fetch, "context long, id long, place long, bytes binary").repartition("context")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: list[tuple]) -> pa.RecordBatch:
             out = list(_repeated(rows, length))
             return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out, strict=True)] or [pa.array([], pa.int64())] * 3, ["id", "place", "number"])
 
-        rows, size, last = [], 0, None
+        rows, group, size, last = [], [], 0, None
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns]
-            for anchor, *row in zip(*columns, strict=True):
-                if anchor != last and size > _JOINED // 2:
-                    yield judged(rows)
-                    rows, size = [], 0
-                rows.append(tuple(row))
-                size += len(row[2]) + 1
-                last = anchor
+            for context, *row in zip(*columns, strict=True):
+                if context != last:
+                    rows += group if len(group) > 1 else []  # what stands alone repeats nothing
+                    group, last = [], context
+                    if size > _JOINED and rows:
+                        yield judged(rows)
+                        rows, size = [], 0
+                group.append(tuple(row))
+                size += len(row[2]) + 1 if len(group) > 1 else 0
+        rows += group if len(group) > 1 else []
         if rows:
             yield judged(rows)
 
-    parts = parts.sortWithinPartitions("anchor").mapInArrow(compare, "id long, place long, number long")
+    parts = parts.sortWithinPartitions("context").mapInArrow(compare, "id long, place long, number long")
     spans = found.where("repeats").select("id", "place", F.col("number").cast("long")).union(parts)
     spans = spans.groupBy("id", text_of.alias("tag")).agg(F.collect_list(F.struct("place", "number")).alias("spans"))
 
