@@ -51,8 +51,11 @@ DEADLINE = (
     r"([a-z]+)\s+(\d{1,2}),?\s+(\d{4})"
 )
 DEADLINE_TAIL = r"(?i)([a-z]+)\s+(\d{1,2}),?\s+(\d{4})$"
+# A run of capitalised words is read once: either a dot leader and a weight follow, or it is passed over
+# whole (an empty capture).  Very long lines thus take linear time and no stack.
+CAPITALISED_RUN = r"[A-Z][A-Za-z-]*+(?: [A-Z][A-Za-z-]*+)*+"
 SELECTION_STAGE = (
-    r"([A-Z][A-Za-z-]*(?: [A-Z][A-Za-z-]*)*)[ \t]*\.[. \t]{4,}(?:\d{1,3}%|Advisory|Qualifying)"
+    rf"({CAPITALISED_RUN})[ \t]*\.[. \t]{{4,}}(?:\d{{1,3}}%|Advisory|Qualifying)|{CAPITALISED_RUN}"
 )
 EXPERIENCE = r"(?i)\b(" + NUMBER_WORDS + r")\s+years?\s+of\s+full[-\s]time"
 EDUCATION = r"(?i)\b(" + NUMBER_WORDS + r")[-\s]years?\s(?:college|university)"
@@ -163,6 +166,11 @@ def _deadline(c: dict[str, Column]) -> Column:
     )
 
 
+def selection_stages(doc: Column) -> Column:
+    """Names of the stages listed before a dot leader and a weight, in order."""
+    return F.array_remove(T.capture_all(doc, SELECTION_STAGE), "")
+
+
 def _open_date(c: dict[str, Column]) -> Column:
     m = c["open_date_match"]
     return T.two_digit_year_date(T.dash_part(m, 0), T.dash_part(m, 1), T.dash_part(m, 2))
@@ -202,7 +210,7 @@ INTENDED: dict[str, Rule] = {
             "selection",
             "string",
             ("doc",),
-            lambda c: F.nullif(F.array_join(T.capture_all(c["doc"], SELECTION_STAGE), ", "), F.lit("")),
+            lambda c: F.nullif(F.array_join(selection_stages(c["doc"]), ", "), F.lit("")),
         ),
         Rule("experience_length", "string", ("doc",), lambda c: T.capture(c["doc"], EXPERIENCE)),
         Rule("education_length", "string", ("doc",), lambda c: T.capture(c["doc"], EDUCATION)),

@@ -301,7 +301,7 @@ def _featurizer() -> Pipeline:
             HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 14),
             HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 14),
             VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features"),
         ]
     )
 

@@ -136,7 +136,7 @@ def selection_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each selection stage, bulletins using it, and its share."""
     src = bulletin_texts(spark, folder)
     stages = src.select(
-        *ROW_KEYS, TX.capture_all(TX.strip_cr(F.col("value")), R.SELECTION_STAGE).alias("stages")
+        *ROW_KEYS, R.selection_stages(TX.strip_cr(F.col("value"))).alias("stages")
     )
     latest = latest_per_path(stages)
     with_stages = latest.where(F.size("stages") > 0)

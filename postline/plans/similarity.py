@@ -211,6 +211,6 @@ def duties_topic_clusters(spark: SparkSession, folder: str, k: int = 8, seed: in
     tokens = RegexTokenizer(inputCol="duties", outputCol="words", pattern=r"[^\p{L}]+").transform(rows)
     tokens = StopWordsRemover(inputCol="words", outputCol="terms").transform(tokens)
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16).transform(tokens)
-    features = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(tf).transform(tf)
+    features = IDF(inputCol="tf", outputCol="features").fit(tf).transform(tf)
     model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed).fit(features)
     return model.transform(features).select("path", "cluster")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -67,7 +66,6 @@ def run_hourly_arrivals(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return spark.read.parquet(root + "/windows")
 
 
-DEDUPE_HORIZON = dt.timedelta(days=30)
 DEDUPE_OUTPUT = "path string, modification_time timestamp, content_hash string"
 DEDUPE_STATE = "last_kept timestamp"
 
@@ -80,7 +78,7 @@ def dedupe_recent_content(docs: DataFrame, horizon: str = "30 days") -> DataFram
     horizon past it, so state stays bounded by the contents seen recently.
     Within a key, rows are taken in (time, path) order.
     """
-    horizon_td = pd.Timedelta(DEDUPE_HORIZON)
+    horizon_td = pd.Timedelta(horizon)
 
     # Defined here so that it ships to Python workers by value.
     def keep_new_content(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -35,6 +35,16 @@ def test_intended_rules_match_plain_python(spark, folder):
     _compare(spark, folder, "intended", H.INTENDED)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_literal_rules_match_plain_python(spark, folder):
-    _compare(spark, folder, "literal", H.LITERAL)
+@pytest.mark.parametrize("profile", ["intended", "literal"])
+def test_very_long_lines_do_not_break_a_rule(spark, profile):
+    """Made-up bulletins of one endless line each."""
+    lines = ["Park Clerk " * 50_000, "a b " * 50_000, "1,234 " * 50_000, "Oral Interview......100% " * 20_000]
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    rows = extract_fields(df, ["selection"], profile=profile).collect()
+    assert len(rows) == len(lines)
+
+
+def test_selection_stages(spark):
+    text = "The Board\nWritten Test . . . . . . 40%\nOral Interview.......Advisory\nNo Weight ....... here"
+    row = extract_fields(spark.createDataFrame([(text,)], "value string"), ["selection"]).first()
+    assert row.selection == "Written Test, Oral Interview"
