@@ -33,6 +33,16 @@ def capture_all(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
 
 
+def after_label(text: Column, label: str, value: str) -> Column:
+    """What matches ``value`` after the label and further white space, at its first occurrence."""
+    return capture(text, rf"(?U){label}\s+({value})")
+
+
+def between(text: Column, opening: str, closing: str) -> Column:
+    """The shortest text between two words, each set off by white space; it may span lines."""
+    return capture(text, rf"(?sU){opening}\s+(.+?)\s+{closing}")
+
+
 def section_pattern(heading: str, stop: str) -> str:
     """Regex capturing the lines under a heading line up to the next stop heading.
 

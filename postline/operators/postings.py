@@ -92,15 +92,34 @@ def literal_record_from_pdf(pdf_text: DataFrame, *, keep: Iterable[str] = ()) ->
 # --- JSON -------------------------------------------------------------------------
 
 _DATE_FIELDS = {"start_date", "end_date"}
-# Dates are read as text and parsed strictly as yyyy-MM-dd afterwards.
+# Text is read with its JSON type, since a number or object is no text; dates are
+# text, parsed strictly as yyyy-MM-dd afterwards.
 _JSON_READ_SCHEMA = T.StructType(
     [
-        T.StructField(n, T.StringType() if n in _DATE_FIELDS else t, True)
+        T.StructField(n, T.VariantType() if t == T.StringType() or n in _DATE_FIELDS else t, True)
         for n, t in POSTING_FIELDS
     ]
 )
 
 
+def json_objects(body: Column, kind: T.DataType) -> Column:
+    """The objects of a body that is exactly one object or one array of objects, else null.
+
+    The body is read as the only element of an array: whatever follows the first
+    object or array then breaks the syntax or makes a second element.
+    """
+    only = F.concat(F.lit("["), body, F.lit("]"))
+    one = F.from_json(only, T.ArrayType(kind))
+    many = F.from_json(only, T.ArrayType(T.ArrayType(kind)))
+    objects = F.when(body.rlike(r"^\s*\["), F.when(F.size(many) == 1, many[0])).when(F.size(one) == 1, one)
+    return F.when(~F.exists(objects, lambda x: x.isNull()), objects)
+
+
+def json_text(value: Column) -> Column:
+    """A JSON string's text; null for values of other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def parse_posting_json(
     df: DataFrame, *, body: str = "body", path: str = "path", keep: Iterable[str] = ()
 ) -> DataFrame:
@@ -113,7 +132,7 @@ def parse_posting_json(
     so it can be set aside instead of landing as an empty posting.
     """
     keep = list(keep)
-    parsed = F.from_json(F.col(body), T.ArrayType(_JSON_READ_SCHEMA))
+    parsed = json_objects(F.col(body), _JSON_READ_SCHEMA)
     null_object = F.array(F.lit(None).cast(_JSON_READ_SCHEMA))
     rows = df.select(
         F.col(path).alias("source_path"),
@@ -124,6 +143,8 @@ def parse_posting_json(
     fields: list[Column] = []
     for n, _ in POSTING_FIELDS:
         v = F.col(f"_obj.{n}")
+        if _JSON_READ_SCHEMA[n].dataType == T.VariantType():
+            v = json_text(v)
         if n in _DATE_FIELDS:
             v = F.try_to_date(v, "yyyy-MM-dd")
         fields.append(v.alias(n))

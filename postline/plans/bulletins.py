@@ -360,12 +360,6 @@ SELECT path, modification_time,
 FROM bulletin_texts
 """
 
-EXTRACT_CLASSCODE_LITERAL_SQL = r"""
-SELECT path, modification_time,
-       NULLIF(regexp_extract(value, '(Class Code: )\s+(\d+)', 2), '') AS classcode
-FROM bulletin_texts
-"""
-
 EXTRACT_APPLICATION_LOCATION_SQL = r"""
 SELECT path, modification_time,
        CASE WHEN regexp_matches(value, '(?i)Applications? will (?:only )?be accepted on-?line') THEN 'Online'
@@ -373,13 +367,6 @@ SELECT path, modification_time,
 FROM bulletin_texts
 """
 
-EXTRACT_APPLICATION_LOCATION_LITERAL_SQL = r"""
-SELECT path, modification_time,
-       CASE WHEN regexp_matches(value, '(?i)Applications? will only be accepted on-?line') THEN 'Online'
-            ELSE 'Mail or In Person' END AS application_location
-FROM bulletin_texts
-"""
-
 EXTRACT_EXPERIENCE_SQL = r"""
 SELECT path, modification_time,
        NULLIF(regexp_extract(replace(value, chr(13), ''),

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, VariantType
 
 from postline.functions.extract import extract_fields
 from postline.operators import postings as P
+from postline.operators.postings import json_objects
 from postline.operators.rows import utc_date
 from postline.operators.versions import earliest_per_path, latest_per_path
-from postline.schema import POSTING_COLUMNS
+from postline.schema import POSTING_COLUMNS, POSTING_FIELDS
 from postline.sources.pdf import FORM_FEED_TEXT, Decoder, pdf_admitted, pdf_to_text as _pdf_to_text
 from postline.sources.tables import bulletin_texts, pdf_blobs, posting_docs
 
+# A JSON object with any keys, and the JSON names of value types; all others are numbers.
+_ANY_OBJECT = MapType(StringType(), VariantType())
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 SOURCE_JSON_COLUMNS = [
     "source_path",
     "file_name",
@@ -87,9 +93,40 @@ def text_reason(value: Column) -> Column:
 
 def json_reason(body: Column) -> Column:
     """'malformed_json' unless the body is one JSON object or an array of objects."""
-    shape = F.schema_of_variant(F.try_parse_json(body))
-    good = shape.startswith("OBJECT") | shape.startswith("ARRAY<OBJECT")
-    return F.when(~F.coalesce(good, F.lit(False)), F.lit("malformed_json"))
+    objects = json_objects(body, _ANY_OBJECT)
+    return F.when(F.coalesce(F.size(objects), F.lit(0)) < 1, F.lit("malformed_json"))
+
+
+def json_schema_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and value types that the JSON files hold, and whether the posting schema declares them.
+
+    Counts the objects and files with each key and type, over the latest version
+    of every path.  Files that are not one object or an array of objects are left
+    out.  The types are found before any shuffle.
+    """
+    kinds = F.transform(
+        json_objects(F.col("body"), _ANY_OBJECT),
+        lambda x: F.transform(
+            F.map_entries(x), lambda e: F.struct(e["key"].alias("key"), F.schema_of_variant(e["value"]).alias("type"))
+        ),
+    )
+    rows = latest_per_path(posting_docs(spark, folder).select("path", "modification_time", kinds.alias("kinds")))
+    rows = rows.select("path", F.explode("kinds").alias("pairs"))
+    rows = rows.select("path", "pairs", F.posexplode("pairs").alias("at", "pair"))
+    later = F.slice("pairs", F.col("at") + 2, F.size("pairs"))  # of a repeated key the last value counts
+    rows = rows.where(~F.exists(later, lambda e: e["key"] == F.col("pair.key")))
+    shape = F.regexp_extract("pair.type", "^[A-Z]+", 0)
+    named = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    rows = rows.select("path", F.col("pair.key").alias("key"), F.coalesce(named[shape], F.lit("number")).alias("json_type"))
+    numbers = [n for n, t in POSTING_FIELDS if t == DoubleType()]
+    texts = [n for n, t in POSTING_FIELDS if t != DoubleType()]
+    declared = (F.col("key").isin(numbers) & F.col("json_type").isin("number", "null")) | (
+        F.col("key").isin(texts) & F.col("json_type").isin("string", "null")
+    )
+    per_file = rows.groupBy("key", "json_type", "path").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("key", "json_type").agg(
+        F.sum("n").alias("objects"), F.count(F.lit(1)).alias("files")
+    ).select("key", "json_type", "objects", "files", declared.alias("declared"))
 
 
 def quarantine_of(texts: DataFrame, docs: DataFrame, pdf_text: DataFrame) -> DataFrame:

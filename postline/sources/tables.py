@@ -15,6 +15,7 @@ PDF_BLOBS = "pdf_blobs"
 CLASS_ANNOTATIONS = "class_annotations"
 FIELD_DICTIONARY = "field_dictionary"
 LANDED_POSTINGS = "landed_postings"
+EXAM_BULLETINS = "exam_bulletins"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,6 +31,10 @@ def bulletin_texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BULLETIN_TEXTS)
 
 
+def exam_bulletins(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, EXAM_BULLETINS)
+
+
 def posting_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, POSTING_DOCS)
 

@@ -321,9 +321,16 @@ def current_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def console_monitor(records: DataFrame, *, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Print every micro-batch of a posting stream, untruncated, for watching a running job."""
-    w = records.writeStream.format("console").outputMode("append").option("truncate", False)
-    w = w.option("numRows", 1 << 20)
+    """Print how many postings of each format every micro-batch brings, for watching a running job.
+
+    Counting happens on the executors; however large a batch is, a line per format is printed.
+    """
+
+    def show(batch: DataFrame, number: int) -> None:
+        for row in batch.groupBy("source_format").count().orderBy("source_format").collect():
+            print(f"batch {number}: {row['count']} {row['source_format']} postings", flush=True)
+
+    w = records.writeStream.foreachBatch(show)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
     return w.start()
 

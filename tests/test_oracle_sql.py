@@ -28,9 +28,7 @@ PAIRS = [
     (L.export_results, L.SALARY_RANGES_SQL),
     (L.catalog_table, L.CATALOG_TABLE_SQL),
     (B.extract_classcode, B.EXTRACT_CLASSCODE_SQL),
-    (B.extract_classcode_literal, B.EXTRACT_CLASSCODE_LITERAL_SQL),
     (B.extract_application_location, B.EXTRACT_APPLICATION_LOCATION_SQL),
-    (B.extract_application_location_literal, B.EXTRACT_APPLICATION_LOCATION_LITERAL_SQL),
     (B.extract_experience, B.EXTRACT_EXPERIENCE_SQL),
     (B.extract_education, B.EXTRACT_EDUCATION_SQL),
     (B.extract_selection, B.EXTRACT_SELECTION_SQL),

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from postline.operators.postings import conform_schema, parse_posting_json
-from postline.plans.documents import json_reason, text_reason
+from postline.plans.documents import json_reason, json_schema_crawl, text_reason
+from postline.plans.exams import exam_type_signals
 from postline.schema import RECORD_COLUMNS
 from postline.sources import files
 from postline.sources.pdf import pdf_admitted, pdf_to_text
@@ -117,3 +118,61 @@ def test_catalog_table_sees_appends_after_refresh(spark, scratch):
     assert spark.table("posting_table_test").count() == n + 3
     again = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test", location=f"{scratch}/t2")
     assert again.count() == n
+
+
+def test_json_types_and_trailing_content(spark):
+    """Bodies made up for this test: only text counts as text, and only one object or array as a file."""
+    bodies = [
+        '{"file_name": 12, "position": {"a": 1}, "notes": "\\u00e9"}',
+        '[{"file_name": "A", "file_name": "Z"}]',
+        '{"file_name": "A"}{"file_name": "B"}',
+        '{"file_name": "A"}, {"file_name": "B"}',
+        '[1, {"file_name": "A"}]',
+        "null",
+        "",
+    ]
+    df = spark.createDataFrame([(f"{k}", b) for k, b in enumerate(bodies)], "path string, body string")
+    rows = parse_posting_json(df).orderBy("source_path").collect()
+    assert [(r.file_name, r.position, r.notes, r.corrupt_record) for r in rows] == [
+        (None, None, "é", None), ("Z", None, None, None), *[(None, None, None, b) for b in bodies[2:]]
+    ]
+    reasons = df.select("path", json_reason(F.col("body")).alias("r")).orderBy("path").collect()
+    assert [r.r for r in reasons] == [None, None] + ["malformed_json"] * 5
+
+
+def test_json_keys_and_types(spark, scratch):
+    """Files made up for this test; the first version of a path and a malformed file do not count."""
+    rows = [
+        ("a", 1, '{"gone": 1}'),
+        ("a", 2, '[{"notes": "x", "salary_end": 1.5}, {"notes": null, "salary_end": "2", "Notes": [1]}]'),
+        ("b", 1, '{"notes": 1, "notes": "y", "more": {"k": true}, "flag": false}'),
+        ("c", 1, '{"notes": '),
+    ]
+    df = spark.createDataFrame(rows, "path string, t int, body string")
+    df.select("path", F.timestamp_seconds("t").alias("modification_time"), "body").write.parquet(f"{scratch}/posting_docs.parquet")
+    got = {tuple(r) for r in json_schema_crawl(spark, scratch).collect()}
+    assert got == {
+        ("notes", "string", 2, 2, True), ("notes", "null", 1, 1, True), ("Notes", "array", 1, 1, False),
+        ("salary_end", "number", 1, 1, True), ("salary_end", "string", 1, 1, False),
+        ("more", "object", 1, 1, False), ("flag", "boolean", 1, 1, False),
+    }
+
+
+def test_exam_announcements(spark, scratch):
+    """Bulletins made up for this test, with notices broken over lines."""
+    rows = [
+        ("a", 1, "This examination is to be given on an OPEN COMPETITIVE basis."),
+        ("a", 2, "The Examination is to\r\nbe given only on an interdepartmental  promotional\nand open competitive BASIS. "
+                 "This examination is to be given on a departmental promotional basis"),
+        ("b", 1, "An examination is to be given soon. Open competitive on this basis."),
+        ("c", 1, "examination is to be given on a basisless or continuous basis"),
+        ("d", 1, ""),
+    ]
+    df = spark.createDataFrame(rows, "path string, t int, value string")
+    df.select("path", F.timestamp_seconds("t").alias("modification_time"), "value").write.parquet(f"{scratch}/exam_bulletins.parquet")
+    got = {(r.path, r.n): (r.wording, r.exam_type) for r in exam_type_signals(spark, scratch).collect()}
+    assert got == {
+        ("a", 1): ("EXAMINATION IS TO BE GIVEN ONLY ON AN INTERDEPARTMENTAL PROMOTIONAL AND OPEN COMPETITIVE BASIS", "OPEN_INT_PROM"),
+        ("a", 2): ("EXAMINATION IS TO BE GIVEN ON A DEPARTMENTAL PROMOTIONAL BASIS", "DEPT_PROM"),
+        ("c", 1): ("EXAMINATION IS TO BE GIVEN ON A BASISLESS OR CONTINUOUS BASIS", None),
+    }
