@@ -330,16 +330,7 @@ def _train_and_predict(
     labelled = labelled.withColumn("holdout", holdout_flag(F.col("file_name")))
     train = labelled.where(~F.col("holdout"))
     if train.limit(1).count() == 0:
-        # Nothing to learn from: fall back to what the rules found.
-        out = features.select(
-            "path",
-            "bulletin_name",
-            F.lit(None).cast("string").alias("predicted"),
-            F.array().cast("array<double>").alias("probs"),
-            "rule_school_type",
-            "rule_job_type",
-        )
-        return out, labelled.select("path", "y", F.lit(None).cast("string").alias("predicted")).limit(0), []
+        raise ValueError("no labels to learn from: class_annotations names no bulletin outside the holdout half")
     featurizer = _featurizer().fit(train)
     indexer = StringIndexer(inputCol="y", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     classes = list(indexer.labels)
