@@ -10,8 +10,8 @@ facts keep the product small without losing a pair above the threshold:
   cannot reach the threshold are discarded; only the others are multiplied over
   all their columns.
 
-Components need no quadratic list of pairs either.  First each row meets one
-pivot per column, which joins large groups of near copies; then only pairs
+Components need no quadratic list of pairs either.  First each row meets a few
+pivots per column, which joins large groups of near copies; then only pairs
 between different components are counted.
 """
 
@@ -31,9 +31,13 @@ from postline.operators.components import connected_components, stored
 #: An n-gram is frequent when this share of the documents holds it.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
 FREQUENT_SHARE = 0.0005
-#: Columns also fall into this many parts by their hash.  Two rows share at most the smaller
-#: count in every part, which rules out most pairs without a look at their columns.
+#: Columns also fall into parts by their hash, this many or, in large sets, one for every 4 to 8 columns.
+#: Two rows share at most the smaller count in every part, which rules out most pairs without a look at
+#: their columns.
 PARTS = 128
+#: Pivots that every row meets in each of its columns.  Near copies often miss the threshold with
+#: one pivot; every further one leaves fewer of them to be compared with their whole group.
+PIVOTS = 4
 #: Sets of a class up to this many may be looked up by broadcasting their ids (8 bytes each).
 BROADCAST_IDS = 1_000_000
 
@@ -81,6 +85,40 @@ def _possible(overlap: Column, left: Column, n_a: Column, n_b: Column, percent:
     return (overlap + left) * (100 + percent) >= percent * (n_a + n_b)
 
 
+def _in_reach(percent: int) -> Column:
+    """Whether the sizes of ``x`` and ``y`` and the places of a column they share let them reach the threshold."""
+    x, y = F.col("x.n"), F.col("y.n")
+    # At most this column, all columns before it and all after it are shared.
+    shared = F.least(x - F.col("x.rest"), y - F.col("y.rest"))
+    return (x >= _needed(y, percent)) & (y >= _needed(x, percent)) & _possible(shared, F.least("x.rest", "y.rest"), x, y, percent)
+
+
+def _pairs(both: DataFrame) -> DataFrame:
+    """A row per column that the classes ``x`` and ``y`` share, with their sizes and the columns left."""
+    return both.select(
+        F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
+        F.least("x.rest", "y.rest").alias("left"),
+    )
+
+
+def _parts(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each part; the number of parts is a power of two."""
+    number = max(PARTS, 1 << max(len(grams) // 4, 1).bit_length() - 1)
+    return np.bincount((grams % np.uint64(number)).astype(np.int64), minlength=number)
+
+
+def _as_coarse(parts: str, other: str) -> Column:
+    """``parts`` with both halves added up if ``other`` has fewer.
+
+    Lengths that still differ, as sizes do only below a threshold of 50 percent, make the
+    bound weaker but not wrong: parts without a counterpart count as shared.
+    """
+    half = (F.size(parts) / 2).cast("int")
+    halves = F.slice(parts, F.lit(1), half), F.slice(parts, half + 1, half)
+    whole = F.col(parts).cast("array<int>")
+    return F.when(F.size(parts) > F.size(other), F.zip_with(*halves, lambda x, y: x.cast("int") + y)).otherwise(whole)
+
+
 def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Sum the counts of the first block per pair and discard pairs that cannot reach the threshold."""
     possible = partial(_possible, n_a=F.col("n_a"), n_b=F.col("n_b"), percent=percent)
@@ -93,7 +131,8 @@ def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     sums = sums.where(possible(F.col("overlap"), F.col("left")))
     for end in "ab":
         sums = sums.join(classes.select(F.col("class").alias(end), F.col("parts").alias(f"parts_{end}")), end)
-    shared = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    a, b = _as_coarse("parts_a", "parts_b"), _as_coarse("parts_b", "parts_a")
+    shared = F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     return sums.where(possible(shared, F.lit(0))).select("a", "b")
 
 
@@ -158,7 +197,7 @@ def ngram_components(
                 if len(grams) and classes[-1] not in seen:
                     seen.add(classes[-1])
                     heads.append(grams[: len(grams) + 1 - -(-percent * len(grams) // 100)].view(np.int64))
-                    parts.append(np.bincount((grams % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
+                    parts.append(_parts(grams))
                 else:
                     heads.append(np.zeros(0, np.int64))
                     parts.append(None)
@@ -177,23 +216,20 @@ def ngram_components(
         rows.where("n > 0").groupBy("class").agg(F.min("id").alias("first"), F.max("parts").alias("parts")), "classes"
     )
     entries = rows.select("class", "n", F.posexplode("head").alias("at", "gram"))
+    entries = entries.select("gram", "class", "n", (F.col("n") - F.col("at") - 1).alias("rest"))
     same = Window.partitionBy("gram")
-    entries = entries.select(
-        "gram", "class", "n", (F.col("n") - F.col("at") - 1).alias("rest"),
-        F.min(F.struct("class", "n", (F.col("n") - F.col("at") - 1).alias("rest"))).over(same).alias("pivot"),
-        F.max("class").over(same).alias("last"),
-    )
-    entries = entries.where("last != pivot.class").drop("last").dropDuplicates(["gram", "class"])
-    entries = stored(entries, "entries")
-
-    pairs = entries.where("class != pivot.class").select(
-        F.col("pivot.class").alias("a"), F.col("class").alias("b"),
-        F.col("pivot.n").alias("n_a"), F.col("n").alias("n_b"), F.least("rest", "pivot.rest").alias("left"),
-    )
-    links = stored(_linked(_surviving(_in_reach(pairs, percent), classes, percent), docs, classes, size, percent), "links")
+    entries = entries.select("*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
+    entries = stored(entries.where("low != high").drop("low", "high").dropDuplicates(["gram", "class"]), "entries")
+
+    entry = F.struct("class", "n", "rest")
+    ordered = same.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pivots = F.array(*[F.nth_value(entry, k + 1).over(ordered) for k in range(PIVOTS)])
+    pairs = entries.select(entry.alias("y"), pivots.alias("pivots")).select("y", F.explode("pivots").alias("x"))
+    pairs = _pairs(pairs.where((F.col("x.class") < F.col("y.class")) & _in_reach(percent)))
+    links = stored(_linked(_surviving(pairs, classes, percent), docs, classes, size, percent), "links")
     joined = connected_components(links, "a", "b")
 
-    entries = entries.drop("pivot").join(joined.withColumnRenamed("node", "class"), "class", "left")
+    entries = entries.join(joined.withColumnRenamed("node", "class"), "class", "left")
     entries = entries.withColumn("component", F.coalesce("component", "class"))
     entries = entries.select("*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high"))
     entries = stored(entries.where("low != high").drop("low", "high"), "entries")
@@ -203,18 +239,9 @@ def ngram_components(
         (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.component") != F.col("y.component"))
         & (F.col("x.class") < F.col("y.class"))
-        & (F.col("x.n") >= _needed(F.col("y.n"), percent))
-        & (F.col("y.n") >= _needed(F.col("x.n"), percent))
-        # At most this column, all columns before it and all after it are shared.
-        & _possible(
-            F.least(F.col("x.n") - F.col("x.rest"), F.col("y.n") - F.col("y.rest")),
-            F.least("x.rest", "y.rest"), F.col("x.n"), F.col("y.n"), percent,
-        ),
-    ).select(
-        F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"),
-        F.least("x.rest", "y.rest").alias("left"),
+        & _in_reach(percent),
     )
-    more = _linked(_surviving(pairs, classes, percent), docs, classes, size, percent)
+    more = _linked(_surviving(_pairs(pairs), classes, percent), docs, classes, size, percent)
     joined = connected_components(links.union(more), "a", "b")
 
     named = classes.select("class", F.col("first").alias("class_id")).join(
@@ -228,9 +255,3 @@ def ngram_components(
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
         F.when(F.col("n") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
     )
-
-
-def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sizes alone keep them under the threshold."""
-    a, b = F.col("n_a"), F.col("n_b")
-    return pairs.where((a >= _needed(b, percent)) & (b >= _needed(a, percent)))

@@ -66,6 +66,16 @@ def test_components_match_all_pairs(spark, texts):
     assert len(set(lowest.values())) < len(texts) - 3
 
 
+def test_long_sets_of_unlike_part_counts_are_linked(spark):
+    """Sizes on both sides of a power of two: a text, its shorter part, an overlap just too small, and strangers."""
+    words = [f"w{k}" for k in range(4200)]
+    texts = [words[:2100], words[:2040], words[420:2520], words[2100:], words[2150:]]
+    found = ngram_join.ngram_components(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)]), size=1, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3}
+    found = ngram_join.ngram_components(frame(spark, [(0, " ".join(words)), (1, " ".join(words[:1000]))]), size=1, percent=20)
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 @pytest.mark.parametrize("length", [60, 100])
 def test_repeats_match_every_string(spark, texts, length):
     places = {}
