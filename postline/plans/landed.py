@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline.operators.rows import distinct_rows
-from postline.sources.tables import landed_postings
+from postline.sources.tables import LANDED_POSTINGS, landed_postings, table_path
 from postline.session import work_dir
 
 DEFAULT_DATE = "2018-06-30"
@@ -300,21 +300,26 @@ def export_results(spark: SparkSession, folder: str, output: str | None = None)
 def catalog_table(
     spark: SparkSession, folder: str, name: str = "posting_table", location: str | None = None
 ) -> DataFrame:
-    """Publish the posting table at a location, register it by name and read it by name.
+    """Register the posting table by name, where it lies, and read it by name.
 
-    The name points at the Parquet folder, so files appended there later are
-    seen after ``refresh_table``.
+    ``location`` names another posting table than that of ``folder``.  Nothing is
+    copied: files appended there later are seen after ``refresh_table``.
     """
-    target = location or work_dir(spark, "posting-table")
-    landed_postings(spark, folder).write.mode("append").parquet(target)
-    register_table(spark, name, target)
+    register_table(spark, name, location or table_path(folder, LANDED_POSTINGS))
     return spark.table(name)
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Register (or re-point) a catalog table over a Parquet folder."""
-    spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register (or re-point) a catalog table over a Parquet folder.
+
+    Only a name that points at files elsewhere is re-pointed; a table that owns its files, or a
+    view, of that name is left alone and raises an error.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is already in use ({kind.lower()})")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 

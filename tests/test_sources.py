@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postline.operators.postings import conform_schema, parse_posting_json
@@ -111,13 +112,29 @@ def test_catalog_table_sees_appends_after_refresh(spark, scratch):
     from tests.conftest import data_dir
 
     location = f"{scratch}/table"
+    spark.read.parquet(f"{data_dir('sf0.001')}/landed_postings.parquet").write.parquet(location)
     first = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test", location=location)
     n = first.count()
     spark.read.parquet(f"{data_dir('sf0.001')}/landed_postings.parquet").limit(3).write.mode("append").parquet(location)
     landed.refresh_table(spark, "posting_table_test")
     assert spark.table("posting_table_test").count() == n + 3
-    again = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test", location=f"{scratch}/t2")
+    again = landed.catalog_table(spark, data_dir("sf0.001"), name="posting_table_test")
     assert again.count() == n
+    assert again.inputFiles()[0].endswith("sf0.001/landed_postings.parquet")
+    spark.range(3).createOrReplaceTempView("posting_view_test")
+    with pytest.raises(ValueError, match="in use"):
+        landed.catalog_table(spark, data_dir("sf0.001"), name="posting_view_test")
+
+
+def test_missing_pdf_library_fails_the_job(spark):
+    from postline.sources.pdf import NoPdfLibrary, pdf_to_text
+
+    def decoder(data: bytes) -> list[str]:
+        raise NoPdfLibrary("no PDF library is installed on the workers")
+
+    pdfs = spark.createDataFrame([("a.pdf", bytearray(b"x"))], "path string, content binary")
+    with pytest.raises(Exception, match="no PDF library"):
+        pdf_to_text(pdfs, decoder).collect()
 
 
 def test_json_types_and_trailing_content(spark):
