@@ -70,10 +70,13 @@ SENTENCES: dict[str, tuple[str, ...]] = {
 }
 
 #: Licence and the consecutive sentences that state it; earlier rules go first.
+#: The line "All rights reserved" above the BSD conditions belongs to them.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", ("mit-name", "mit-grant", "notice-kept", "as-is")),
     ("MIT", ("mit-grant", "notice-kept", "as-is")),
+    ("BSD-3-Clause", ("reserved", "bsd-grant", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-endorse")),
+    ("BSD-2-Clause", ("reserved", "bsd-grant")),
     ("BSD-2-Clause", ("bsd-grant",)),
     ("ISC", ("isc-grant",)),
     ("GPL-3.0-or-later", ("gpl-grant",)),
@@ -88,6 +91,21 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
+# Signs within a sentence: all but line ends and what ends a sentence.
+_SIGNS = r"(?:[^a-z0-9\r\n.!?]|[.!?](?!\s))*+"
+# Words that open a comment line; other comment marks are signs.
+_REMARK = r"(?:(?:dnl|rem)(?![a-z0-9])" + _SIGNS + ")?+"
+# Between two words of a sentence: signs and at most one line end, as an empty line ends a paragraph.
+_GAP = r"(?![a-z0-9])" + _SIGNS + r"(?:(?:\r\n?|\n)" + _SIGNS + _REMARK + ")?+"
+
+
+def _any_of(sentences: Sequence[str]) -> str:
+    """A pattern whose first group is a whole sentence equal to one of these, which are normalised."""
+    longest_first = sorted(sentences, key=lambda text: (-len(text), text))
+    either = "|".join(_GAP.join(text.split(" ")) for text in longest_first)
+    return rf"(?i)(?:^|[\r\n]|[.!?]\s){_SIGNS}{_REMARK}({either})(?={_SIGNS}(?![a-z0-9]))"
+
+
 def normalised(sentence: Column) -> Column:
     """Lower-case ASCII letters and digits, single blanks between them."""
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]++", " "))
@@ -103,7 +121,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document ``licenses``, ``sentence_ids`` and ``unmatched_ids``.
 
-    A sentence ends at a line end or at ``.``, ``!`` or ``?`` before white space.
+    A sentence begins and ends at a line end or at ``.``, ``!`` or ``?`` before white space.  It
+    may be wrapped over the lines of a paragraph, also in a comment.
     ``sentence_ids`` lists the known sentences in order, ``licenses`` the distinct
     licences by rule order, ``unmatched_ids`` the known sentences that no rule took.
     Null, empty and licence-free texts have three empty lists.  Rows keep their
@@ -116,11 +135,9 @@ def scan_licenses(
     by_text = {r.text: r.name for r in known.collect()}
     lookup = F.create_map(*[F.lit(x) for pair in by_text.items() for x in pair])
 
-    # Only a sentence that begins like a known one is worth a look-up.
-    openings = sorted({text.split(" ")[0] for text in by_text})
-    begins = r"(?i)^[^a-z0-9]*+(?:" + "|".join(openings) + r")(?![a-z0-9])"
-    parts = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"[\r\n]++|(?<=[.!?])\s++")
-    parts = F.filter(parts, lambda s: s.rlike(begins))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    parts = F.regexp_extract_all(text, F.lit(_any_of(list(by_text))), F.lit(1))
+    parts = F.transform(parts, lambda s: F.regexp_replace(s, r"(?i)([\r\n][^a-z0-9]*+)(?:dnl|rem)(?![a-z0-9])", "$1"))
     found = F.filter(F.transform(parts, lambda s: F.element_at(lookup, normalised(s))), lambda name: name.isNotNull())
 
     # A sequence reads " a b c "; what a rule takes is cut out and leaves a bar, so that no later rule spans the gap.

@@ -213,6 +213,57 @@ def test_licenses(spark):
     assert found == {1: (["MIT"], []), 2: (["MIT"], []), 3: ([], []), 4: ([], []), 5: (["proprietary"], [])}
 
 
+WRAPPED = {
+    "MIT": """Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM.""",
+    "BSD-3-Clause": """Copyright (c) 2020, A. Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+}
+
+
+def test_licenses_wrapped_over_lines(spark):
+    rows = []
+    for name, text in WRAPPED.items():
+        lines = text.split("\n")
+        for form in (text, text.replace("\n", "\r\n"), *["\n".join(f"{mark} {x}".rstrip() for x in lines) for mark in (" *", "#", "//", "dnl")]):
+            rows.append((name, form))
+    found = licenses.scan_licenses(frame(spark, [(i, text) for i, (_, text) in enumerate(rows)])).collect()
+    assert {r.doc_id: (r.licenses, r.unmatched_ids) for r in found} == {i: ([name], []) for i, (name, _) in enumerate(rows)}
+    apart = WRAPPED["ISC"].replace("any\n", "any\n\n")
+    assert licenses.scan_licenses(frame(spark, [(1, apart)])).first().licenses == []
+
+
 def test_urls(spark):
     urls = ["http://X.example.org/es/1?q", "https://example.org/en/12", "http://a.org", "http://a.org/b", None, "nothing",
             "http://bad.com/de/1#x", *["http://bad.com/de/2"] * 30, "http://bad.com/en/", "http://new.net/", "ftp://good.com/fr/"]
