@@ -16,6 +16,7 @@ fragment.  Texts are thus compared only between fragments of equal anchors:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ ANCHOR, STEP = 24, 16
 #: Bytes of joined fragments after which a block ends with the current anchor.  In blocks of up to
 #: 2**20 bytes suffixes sort as plain integers; only a very common anchor makes a larger one.
 _JOINED = 1 << 19
+#: Parts of a text handed on at once.
+_ROWS = 1 << 16
 _PLACE = np.uint64((1 << 24) - 1)
 _NO_ID = -(2**63)
 
@@ -53,7 +56,7 @@ def fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     places = np.arange(len(data) - ANCHOR + 1)
     hashes = span_hash(sums, places, places + ANCHOR)
     if len(data) > int(_PLACE):
-        raise ValueError("a text of 16 MB or more has to be cut before it is searched for repeats")
+        raise ValueError("16 MB or more have to be cut before they are searched for repeats")
     picked = _lowest(hashes & ~_PLACE | places.astype(np.uint64), length - ANCHOR + 1) & _PLACE  # ties: the first
     document = np.searchsorted(offsets, np.arange(len(picked)), "right") - 1
     inside = np.arange(len(picked)) + length <= offsets[document + 1]
@@ -201,13 +204,17 @@ def remove_repeats(
         for batch in batches:
             ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for block in blocks(batch.column(1), BLOCK_BYTES):
-                anchor, fragment, document, start, number, distance = fragments(block.data, block.offsets, length)
-                document = document + block.first
-                yield pa.record_batch({
-                    "anchor": anchor.view(np.int64), "fragment": fragment.view(np.int64), "id": ids[document],
-                    "place": tags[document] << 40 | start, "number": number.astype(np.int32),
-                    "distance": distance.astype(np.int32),
-                })
+                # A text longer than a block is searched in pieces; every string lies whole in the piece it starts in.
+                for begin in range(0, max(len(block.data) - length + 1, 1), BLOCK_BYTES):
+                    data = block.data[begin : begin + BLOCK_BYTES + length - 1]
+                    offsets = np.clip(block.offsets - begin, 0, len(data))
+                    anchor, fragment, document, start, number, distance = fragments(data, offsets, length)
+                    document = document + block.first
+                    yield pa.record_batch({
+                        "anchor": anchor.view(np.int64), "fragment": fragment.view(np.int64), "id": ids[document],
+                        "place": tags[document] << 40 | start + begin, "number": number.astype(np.int32),
+                        "distance": distance.astype(np.int32),
+                    })
 
     found = docs.select("id", "text", "tag").mapInArrow(cut, "anchor long, fragment long, id long, place long, number int, distance int")
     equal = Window.partitionBy("anchor", "fragment").orderBy("id", "place")
@@ -233,8 +240,9 @@ def remove_repeats(
                 own, tag = batch.column(0)[k].as_py(), parts.field(0)[0].as_py() >> 40 << 40
                 places = (parts.field(0).to_numpy() - tag).tolist()
                 spans = zip(places, parts.field(1).to_pylist(), parts.field(2).to_pylist(), strict=True)
-                rows = [(key, own, tag + start, part) for span in spans for key, start, part in _by_context(raw, *span, length)]
-                yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["context", "id", "place", "bytes"])
+                rows = ((key, own, tag + start, part) for span in spans for key, start, part in _by_context(raw, *span, length))
+                for some in batched(rows, _ROWS):
+                    yield pa.record_batch([pa.array(c) for c in zip(*some, strict=True)], ["context", "id", "place", "bytes"])
 
     parts = docs.join(wanted, ["id", "tag"]).select("id", "text", "parts")
     parts = parts.mapInArrow(fetch, "context long, id long, place long, bytes binary").repartition("context")

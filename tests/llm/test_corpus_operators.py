@@ -98,6 +98,15 @@ def test_repeats_match_every_string(spark, texts, length):
     assert all(bytes(r.kept).decode() is not None and r.n == 1 for r in whole.collect())
 
 
+def test_repeats_in_a_text_of_many_megabytes(spark):
+    letters = np.random.default_rng(3).integers(97, 123, 17 << 20, np.uint8).tobytes().decode()
+    passage, cut = letters[:300].upper(), repeats.BLOCK_BYTES - 150  # the first copy lies across two pieces
+    long = letters[:cut] + "(" + passage + ")" + letters[cut:] + passage
+    rows = repeats.remove_repeats(frame(spark, [(1, passage), (2, long)])).collect()
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode() == letters[:cut] + "()" + letters[cut:]) for r in rows}
+    assert found == {1: (0, 0, False), 2: (600, 2, True)}
+
+
 def test_bpe_matches_the_library_and_decodes(spark, texts):
     tiktoken = pytest.importorskip("tiktoken")
     import base64
