@@ -16,10 +16,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.plans.bulletins import latest_fields, requirement_sets_of
+from postline.functions import requirements as Q
+from postline.functions.extract import extract_fields
 from postline.operators.rows import distinct_rows, spread_after_shuffle
+from postline.operators.versions import latest_per_path
+from postline.plans.bulletins import ROW_KEYS, latest_fields, requirement_sets_of
+from postline.plans.exams import announcements, exam_type_of
 from postline.session import checkpoint_root
-from postline.sources.tables import class_annotations, field_dictionary
+from postline.sources.tables import bulletin_texts, class_annotations, field_dictionary
 
 log = logging.getLogger(__name__)
 
@@ -169,69 +173,80 @@ def validate_annotations_against_dictionary(spark: SparkSession, folder: str) ->
 # --- export -------------------------------------------------------------------------
 
 
-def _number(word: Column) -> Column:
-    pairs = [
-        x
-        for i, w in enumerate(["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"], 1)
-        for x in (F.lit(w), F.lit(float(i)))
-    ]
-    return F.create_map(*pairs)[F.lower(word)]
+# Marks around the letter of a subset, which survive the joining of lines.
+_LETTER, _TEXT = "\x1e", "\x1f"
 
 
-def annotation_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25-field export drafted from extracted bulletins, one row per requirement set.
+def _requirements(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per requirement set, or per lettered subset of it: set_id, subset_id, text.
 
-    Fields a rule can read from the bulletin are filled (title, class, duties,
-    school type, years, full/part time, experience class, licence, salary,
-    opening date); the rest stay null for annotators.  Columns follow the field
-    dictionary's names in lower case.
+    Requirements without any number are set 1.  What a set says before its first letter holds for all its
+    subsets and opens their texts.
     """
-    rows = latest_fields(
-        spark,
-        folder,
-        ["position", "classcode", "duties", "req", "start_date", "salary_start", "salary_end"],
-    )
-    sets = requirement_sets_of(rows.where(F.col("req").isNotNull()), keep=[
-        "path", "position", "classcode", "duties", "start_date", "salary_start", "salary_end"
-    ])
-    text = F.col("text")
-    school = F.upper(F.regexp_extract(text, r"(?i)(college or university|high school|apprenticeship)", 1))
-    years = F.regexp_extract(text, r"(?i)\b(one|two|three|four|five|six|seven|eight|nine|ten)\s+years?\s+of", 1)
-    edu = F.regexp_extract(text, r"(?i)\b(one|two|three|four|five|six|seven|eight|nine|ten)[-\s]years?\s(?:college|university)", 1)
-    ftpt = F.lower(F.regexp_extract(text, r"(?i)\b(full|part)[-\s]time", 1))
-    exp_class = F.regexp_extract(text, r"(?i)experience as an? ([A-Z][A-Za-z ]*?)(?:[;,.]|\z)", 1)
-    licence = text.rlike(r"(?i)driver'?s licen[cs]e")
-    salary = F.when(
-        F.col("salary_start").isNotNull(),
-        F.concat(
-            F.lit("$"), F.format_number("salary_start", 0), F.lit("-$"), F.format_number("salary_end", 0)
+    req = F.when(F.col("req").rlike(r"(?m)^\d+\."), F.col("req")).otherwise(F.concat(F.lit("1. "), F.col("req")))
+    lettered = F.regexp_replace(req, r"(?m)^(\d+\.)?[ \t]*(([A-Za-z])\3?)[.)][ \t]+", f"$1{_LETTER}$2{_TEXT}")
+    sets = requirement_sets_of(rows.withColumn("req", lettered), keep=keep)
+    parts = F.split("text", _LETTER)
+    stem = F.trim(parts[0])
+    subsets = F.transform(
+        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
+        lambda p: F.struct(
+            F.upper(F.substring_index(p, _TEXT, 1)).alias("id"),
+            F.trim(F.concat(stem, F.lit(" "), F.substring_index(p, _TEXT, -1))).alias("text"),
         ),
     )
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("id"), stem.alias("text")))
+    sets = sets.withColumn("subset", F.explode(F.when(F.size(parts) > 1, subsets).otherwise(whole)))
+    return sets.select(*keep, "set_id", F.col("subset.id").alias("subset_id"), F.col("subset.text").alias("text"))
+
+
+def annotation_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25-field export drafted from extracted bulletins, one row per requirement set and subset.
+
+    Education, experience, courses and other licences are read from the requirement; title, class,
+    duties, driver's license, examination type, salaries and opening date from the whole bulletin.
+    What a bulletin does not state is null.  Columns follow the field dictionary's names in lower case.
+    """
+    whole = {
+        "licence": Q.licence_sentences,
+        "exam_type": lambda doc: F.get(F.array_compact(F.transform(announcements(doc), exam_type_of)), F.lit(0)),
+        "first_salary": lambda doc: Q.salary_text(doc, r"(?i)\bANNUAL SALARY:?\s*"),
+        "department_salary": Q.department_salary,
+    }
+    fields = ["position", "classcode", "duties", "req", "start_date", "salary_start", "salary_end"]
+    rows = latest_per_path(extract_fields(bulletin_texts(spark, folder), fields, keep=ROW_KEYS, custom=whole))
+    keep = ["path", *[f for f in fields if f != "req"], *whole]
+    sets = _requirements(rows.where(F.col("req").isNotNull()), keep)
+    text = F.col("text")
+    school = F.upper(Q.first(text, r"(?i)(college or university|high school|apprenticeship)"))
+    edu = Q.first(text, rf"(?i)\b({Q.NUMBER})[-\s]years?\s(?:college|university)")
+    ftpt = F.lower(Q.first(text, r"(?i)\b(full|part)[-\s]time"))
+    salary = F.concat(F.lit("$"), F.format_number("salary_start", 0), F.lit("-$"), F.format_number("salary_end", 0))
     out = sets.select(
         file_name_of(F.col("path")).alias("file_name"),
         F.upper("position").alias("job_class_title"),
         F.col("classcode").alias("job_class_no"),
         F.col("set_id").alias("requirement_set_id"),
-        F.lit(None).cast("string").alias("requirement_subset_id"),
+        F.col("subset_id").alias("requirement_subset_id"),
         F.col("duties").alias("job_duties"),
-        _number(F.nullif(edu, F.lit(""))).cast("float").alias("education_years"),
-        F.nullif(school, F.lit("")).alias("school_type"),
-        F.lit(None).cast("string").alias("education_major"),
-        _number(F.nullif(years, F.lit(""))).cast("float").alias("experience_length"),
+        Q.number(edu).cast("float").alias("education_years"),
+        school.alias("school_type"),
+        Q.major(text).alias("education_major"),
+        Q.experience_years(text).cast("float").alias("experience_length"),
         F.when(ftpt == "full", "FULL_TIME").when(ftpt == "part", "PART_TIME").alias("full_time_part_time"),
-        F.nullif(F.upper(F.trim(exp_class)), F.lit("")).alias("exp_job_class_title"),
-        F.lit(None).cast("string").alias("exp_job_class_alt_resp"),
-        F.lit(None).cast("string").alias("exp_job_class_function"),
-        F.lit(None).cast("int").alias("course_count"),
-        F.lit(None).cast("string").alias("course_length"),
-        F.lit(None).cast("string").alias("course_subject"),
-        F.lit(None).cast("string").alias("misc_course_details"),
-        F.when(licence, F.lit("R")).alias("drivers_license_req"),
-        F.lit(None).cast("string").alias("driv_lic_type"),
-        F.lit(None).cast("string").alias("addtl_lic"),
-        F.lit(None).cast("string").alias("exam_type"),
-        salary.alias("entry_salary_gen"),
-        F.lit(None).cast("string").alias("entry_salary_dwp"),
+        Q.class_title(text).alias("exp_job_class_title"),
+        Q.other_class_duties(text).alias("exp_job_class_alt_resp"),
+        Q.job_function(text).alias("exp_job_class_function"),
+        Q.course_count(text).alias("course_count"),
+        Q.course_length(text).alias("course_length"),
+        Q.course_subject(text).alias("course_subject"),
+        Q.course_details(text).alias("misc_course_details"),
+        Q.licence_needed(F.col("licence")).alias("drivers_license_req"),
+        Q.licence_classes(F.col("licence")).alias("driv_lic_type"),
+        Q.other_licences(text).alias("addtl_lic"),
+        "exam_type",
+        F.coalesce("first_salary", salary).alias("entry_salary_gen"),
+        F.col("department_salary").alias("entry_salary_dwp"),
         F.col("start_date").alias("open_date"),
     )
     return _keep_allowed_codes(out, field_dictionary(spark, folder)).select(*EXPORT_FIELDS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postline.operators.versions import latest_per_path
@@ -12,26 +12,35 @@ from postline.sources.tables import exam_bulletins
 ANNOUNCEMENT = r"(?iU)examination is to be given[^.]*?\bbasis\b"
 
 
-def exam_type_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every announcement of an examination's basis, numbered per bulletin, and the type it means.
+def announcements(text: Column) -> Column:
+    """The wording of every announcement in a text, in upper case."""
+    one_line = F.regexp_replace(text, r"(?U)\s+", " ")
+    return F.transform(F.regexp_extract_all(one_line, F.lit(ANNOUNCEMENT), F.lit(0)), F.upper)
 
-    Line breaks may fall anywhere in an announcement.  Its type is null where it
-    names none of the known bases.  Announcements are found before the latest
-    version of each path is picked, so texts are not shuffled.
-    """
-    one_line = F.regexp_replace("value", r"(?U)\s+", " ")
-    found = F.transform(F.regexp_extract_all(one_line, F.lit(ANNOUNCEMENT), F.lit(0)), F.upper)
-    rows = latest_per_path(exam_bulletins(spark, folder).select("path", "modification_time", found.alias("found")))
-    rows = rows.select("path", F.posexplode("found").alias("at", "wording"))
 
-    def names(basis: str):
-        return F.col("wording").rlike(rf"(?U)\b{basis}\b")
+def exam_type_of(wording: Column) -> Column:
+    """The examination type that an announcement means; null where it names no known basis."""
+
+    def names(basis: str) -> Column:
+        return wording.rlike(rf"(?U)\b{basis}\b")
 
     between, everyone = names("INTERDEPARTMENTAL PROMOTIONAL"), names("OPEN COMPETITIVE")
-    kind = (
+    return (
         F.when(between & everyone, "OPEN_INT_PROM")
         .when(between, "INT_DEPT_PROM")
         .when(everyone, "OPEN")
         .when(names("DEPARTMENTAL PROMOTIONAL"), "DEPT_PROM")
     )
-    return rows.select("path", (F.col("at") + 1).alias("n"), "wording", kind.alias("exam_type"))
+
+
+def exam_type_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every announcement of an examination's basis, numbered per bulletin, and the type it means.
+
+    Line breaks may fall anywhere in an announcement.  Its type is null where it
+    names none of the known bases.  Announcements are found before the latest
+    version of each path is picked, so texts are not shuffled.
+    """
+    found = announcements(F.col("value")).alias("found")
+    rows = latest_per_path(exam_bulletins(spark, folder).select("path", "modification_time", found))
+    rows = rows.select("path", F.posexplode("found").alias("at", "wording"))
+    return rows.select("path", (F.col("at") + 1).alias("n"), "wording", exam_type_of(F.col("wording")).alias("exam_type"))

@@ -358,3 +358,69 @@ def test_annotation_export_fields_and_codes(spark):
     latest = _latest(_rows(folder, "bulletin_texts"))
     with_req = {p for p, r in latest.items() if H.requirements(r["value"])}
     assert {r["file_name"] for r in rows} <= {p.rsplit("/", 1)[-1] for p in with_req}
+
+
+# Made up for the test.
+BULLETIN = """PUMP KEEPER
+
+Class Code: 1234
+Open Date: 01-02-15
+
+ANNUAL SALARY
+
+$98,971 (flat-rated)
+
+The salary in the Department of Water and Power is $61,533 to $70,000.
+
+DUTIES
+
+A Pump Keeper keeps pumps.
+
+REQUIREMENTS
+
+{}
+
+PROCESS NOTES
+
+1. Some positions may require a valid California Class B driver's license.
+
+SELECTION PROCESS
+
+Interview . . . . . . . . 100%
+
+THIS EXAMINATION IS TO BE GIVEN ONLY
+ON AN OPEN COMPETITIVE BASIS
+"""
+
+
+def _export_of(spark, scratch, **requirements):
+    at = dt.datetime(2020, 1, 1)
+    rows = [(f"/in/{name}.txt", at, BULLETIN.format(text)) for name, text in requirements.items()]
+    spark.createDataFrame(rows, "path string, modification_time timestamp, value string").write.parquet(f"{scratch}/bulletin_texts.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/field_dictionary.parquet").write.parquet(f"{scratch}/field_dictionary.parquet")
+    rows = A.annotation_export(spark, str(scratch)).collect()
+    return {(r["file_name"], r["requirement_set_id"], r["requirement_subset_id"]): r for r in rows}
+
+
+def test_annotation_export_of_plain_and_lettered_requirements(spark, tmp_path):
+    found = _export_of(
+        spark, tmp_path,
+        plain="Six months of full-time paid experience as a Pump Helper with the City maintaining pumps.",
+        lettered="1. Must be licensed as a:\na. Registered Nurse; or\nb. Physician Assistant; and\n"
+        "2. Graduation from a four-year college or university with a degree in Botany, Forestry, or Soil Science.\n"
+        "3. Completion of three courses in welding and twenty-four quarter or 16 semester units in plumbing. "
+        "One of the courses must be recent.\n"
+        "4. One year of experience as a Pump Helper or in a class at the level of Pump Helper which repairs pumps.",
+    )
+    assert set(found) == {("plain.txt", 1, None), *[("lettered.txt", *k) for k in ((1, "A"), (1, "B"), (2, None), (3, None), (4, None))]}
+    plain, nurse = found["plain.txt", 1, None], found["lettered.txt", 1, "A"]
+    assert (plain["experience_length"], plain["exp_job_class_title"]) == (0.5, "PUMP HELPER")
+    assert plain["exp_job_class_function"] == "maintaining pumps"
+    assert (plain["exam_type"], plain["drivers_license_req"], plain["driv_lic_type"]) == ("OPEN", "P", "B")
+    assert (plain["entry_salary_gen"], plain["entry_salary_dwp"]) == ("$98,971 (flat-rated)", "$61,533-$70,000")
+    assert nurse["addtl_lic"] == "Must be licensed as a: Registered Nurse"
+    assert found["lettered.txt", 2, None]["education_major"] == "BOTANY|FORESTRY|SOIL SCIENCE"
+    courses = found["lettered.txt", 3, None]
+    assert (courses["course_count"], courses["course_length"], courses["course_subject"]) == (3, "24Q|16S", "WELDING")
+    assert courses["misc_course_details"] == "One of the courses must be recent."
+    assert found["lettered.txt", 4, None]["exp_job_class_alt_resp"] == "which repairs pumps"
