@@ -286,11 +286,14 @@ def holdout_flag(file_name: Column) -> Column:
     return (first_byte % 2) == 0
 
 
-def _bulletin_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct path with non-empty text: words of the requirements and hints."""
-    rows = latest_fields(
-        spark, folder, ["req", "school_type", "job_type", "position"], skip_empty=True
-    )
+def _bulletin_features(spark: SparkSession, folder: str, whole_text: bool) -> DataFrame:
+    """One row per distinct path with non-empty text: its words, or those of its requirements and title, and hints."""
+    fields = ["school_type", "job_type"] if whole_text else ["req", "school_type", "job_type", "position"]
+    custom = {"empty": lambda doc: F.col("value") == ""} | ({"words": lambda doc: doc} if whole_text else {})
+    rows = latest_per_path(extract_fields(bulletin_texts(spark, folder), fields, keep=ROW_KEYS, custom=custom))
+    rows = rows.where(~F.col("empty"))
+    if not whole_text:
+        rows = rows.withColumn("words", F.concat_ws(" ", F.coalesce("req", F.lit("")), F.coalesce("position", F.lit(""))))
     hints = F.concat_ws(
         " ",
         F.concat(F.lit("ruleschool_"), F.coalesce(F.regexp_replace("school_type", " ", "_"), F.lit("none"))),
@@ -299,7 +302,7 @@ def _bulletin_features(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "path",
         file_name_of(F.col("path")).alias("bulletin_name"),
-        F.concat_ws(" ", F.coalesce("req", F.lit("")), F.coalesce("position", F.lit("")), hints).alias("doc"),
+        F.concat_ws(" ", "words", hints).alias("doc"),
         F.col("school_type").alias("rule_school_type"),
         F.when(F.col("job_type") == "Part-time", F.lit("PART_TIME"))
         .when(F.col("job_type") == "Full-time", F.lit("FULL_TIME"))
@@ -326,6 +329,7 @@ def _train_and_predict(
     folder: str,
     labels: DataFrame,
     balance: bool,
+    whole_text: bool,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Fit on training files, predict every bulletin; returns (predictions, holdout, classes).
 
@@ -338,7 +342,7 @@ def _train_and_predict(
     # once in the shared checkpoint folder instead of re-extracting each time.
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    features = spread_after_shuffle(_bulletin_features(spark, folder), "path").checkpoint()
+    features = spread_after_shuffle(_bulletin_features(spark, folder, whole_text), "path").checkpoint()
     labelled = labels.join(features, labels["file_name"] == features["bulletin_name"]).select(
         "path", "file_name", "doc", "y"
     )
@@ -456,7 +460,7 @@ def _majority(labels: DataFrame) -> str | None:
 def school_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted school type (or NONE without requirements text) for every bulletin."""
     labels = _school_labels(spark, folder)
-    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=False)
+    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=False, whole_text=False)
     log.info("school_type_classifier holdout: %s", classifier_metrics(holdout, classes))
     return out.select(
         "path",
@@ -468,7 +472,7 @@ def school_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def job_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted FULL_TIME or PART_TIME experience, scored by the probability of PART_TIME."""
     labels = _job_labels(spark, folder)
-    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=True)
+    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=True, whole_text=False)
     log.info("job_type_classifier holdout: %s", classifier_metrics(holdout, classes))
     part = classes.index("PART_TIME") + 1 if "PART_TIME" in classes else None
     rule = F.coalesce(F.col("rule_job_type"), F.lit("FULL_TIME"))
@@ -479,7 +483,7 @@ def job_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def exam_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted examination type (open or promotional kinds) for every bulletin."""
     labels = _exam_labels(spark, folder)
-    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=True)
+    out, holdout, classes = _train_and_predict(spark, folder, labels, balance=True, whole_text=True)
     log.info(
         "exam_type_classifier holdout: %s",
         classifier_metrics(holdout, classes, train_majority=_majority(labels)),

@@ -424,3 +424,16 @@ def test_annotation_export_of_plain_and_lettered_requirements(spark, tmp_path):
     assert (courses["course_count"], courses["course_length"], courses["course_subject"]) == (3, "24Q|16S", "WELDING")
     assert courses["misc_course_details"] == "One of the courses must be recent."
     assert found["lettered.txt", 4, None]["exp_job_class_alt_resp"] == "which repairs pumps"
+
+
+def test_exam_type_is_learned_from_the_notice_outside_the_requirements(spark, tmp_path):
+    at, other = dt.datetime(2020, 1, 1), "AN INTERDEPARTMENTAL PROMOTIONAL"
+    text = BULLETIN.format("One year of full-time experience as a Pump Helper.")
+    texts = {f"{k}.txt": text.replace("AN OPEN COMPETITIVE", other) if k % 2 else text for k in range(40)}
+    rows = [(f"/in/{name}", at, value) for name, value in texts.items()]
+    spark.createDataFrame(rows, "path string, modification_time timestamp, value string").write.parquet(f"{tmp_path}/bulletin_texts.parquet")
+    kinds = {name: "INT_DEPT_PROM" if other in value else "OPEN" for name, value in texts.items()}
+    labels = spark.createDataFrame([(name, 1, kind) for name, kind in kinds.items()], "file_name string, requirement_set_id int, exam_type string")
+    labels.write.parquet(f"{tmp_path}/class_annotations.parquet")
+    found = A.exam_type_classifier(spark, str(tmp_path)).collect()
+    assert {r["path"].rsplit("/", 1)[-1]: r["predicted"] for r in found} == kinds
