@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postline.llm import byte_pairs, language, licenses, neighbours, ngram_join, positions, repeats, resampling
-from postline.llm import token_files, url_reputation
+from postline.llm import byte_pairs, infill, language, licenses, main_text, neighbours, ngram_join, positions, repeats
+from postline.llm import resampling, target_sampling, token_files, url_reputation
 from postline.session import work_dir
 from postline.sources.tables import read_table
 
@@ -98,3 +98,25 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = work_dir(spark, "token-files")
     token_files.write_tokens(read_table(spark, folder, "documents"), files, vocabulary(BYTE_TOKENIZER))
     return token_files.token_checksums(spark, files)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts of every document for learning to fill in a middle part, and digests of the new and the restored text."""
+    made = infill.restore(infill.rearrange(read_table(spark, folder, "documents"), seed=7))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return target_sampling.draw_like(docs, benchmark, percent=10, least_words=20, buckets=10_000, seed=2024)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
