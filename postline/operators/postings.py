@@ -121,7 +121,7 @@ def json_text(value: Column) -> Column:
 
 
 def parse_posting_json(
-    df: DataFrame, *, body: str = "body", path: str = "path", keep: Iterable[str] = ()
+    df: DataFrame, *, body: str = "body", path: str = "path", keep: Iterable[str] = (), place: str | None = None
 ) -> DataFrame:
     """One row per JSON posting object, with the 16 declared fields.
 
@@ -129,7 +129,8 @@ def parse_posting_json(
     per element, in order.  Unknown keys are ignored and a value of the wrong
     type becomes null without touching the other fields.  A body that cannot
     be parsed gives one all-null row whose ``corrupt_record`` holds the body,
-    so it can be set aside instead of landing as an empty posting.
+    so it can be set aside instead of landing as an empty posting.  ``place``
+    names a column for an object's place in its file, from 0.
     """
     keep = list(keep)
     parsed = json_objects(F.col(body), _JSON_READ_SCHEMA)
@@ -148,7 +149,8 @@ def parse_posting_json(
         if n in _DATE_FIELDS:
             v = F.try_to_date(v, "yyyy-MM-dd")
         fields.append(v.alias(n))
-    return rows.select("source_path", *keep, *fields, "corrupt_record")
+    places = [F.col("_pos").alias(place)] if place else []
+    return rows.select("source_path", *keep, *fields, "corrupt_record", *places)
 
 
 def conform_schema(json_rows: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ Three queries make up a deployment, each with its own checkpoint:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -292,12 +293,12 @@ def _set_current(spark: SparkSession, table_root: str, version: str) -> None:
     ctx.rename(fs.makeQualified(tmp), fs.makeQualified(final), overwrite)
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
+def publish_version(spark: SparkSession, df: DataFrame, table_root: str, *, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of a table and make it current in one step."""
     import uuid
 
     version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
     _set_current(spark, table_root, version)
     return version
 
