@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from postline.llm.lookup import Lookup
 from postline.llm.pieces import pieces
-from postline.llm.text import Block, blocks, running_hash, span_hash
+from postline.llm.text import BLOCK_BYTES, Block, blocks, running_hash, span_hash
+from postline.llm.worker import held, tidy
 
 #: Distinct pieces a worker remembers between batches (about 50 bytes each); beyond that it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 _CELLS = 1 << 16
 _NONE = np.int32(2**31 - 1)
 
@@ -194,16 +195,9 @@ class BytePairs:
         return data, ends[offsets]
 
 
-_loaded: dict[str, BytePairs] = {}
-
-
 def _vocabulary(rank_file: bytes) -> BytePairs:
     """The vocabulary, built once per Python worker."""
-    key = hashlib.sha256(rank_file).hexdigest()
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = BytePairs(rank_file)
-    return _loaded[key]
+    return held(hashlib.sha256(rank_file).hexdigest(), lambda: BytePairs(rank_file))
 
 
 def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,14 +212,14 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), BLOCK_BYTES // 2):
                 ids, offsets = vocabulary.encode(block)
                 tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.record_batch({"id": batch.column(0).slice(block.first, len(block)), "token_ids": tokens})
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(run), f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, rank_file: str, *, ids_col: str = "token_ids") -> DataFrame:
@@ -251,4 +245,4 @@ def decode(tokens: DataFrame, rank_file: str, *, ids_col: str = "token_ids") ->
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(run, f"{schema}, decoded binary")
+    return tokens.mapInArrow(tidy(run), f"{schema}, decoded binary")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.llm.text import BLANK_SEPARATED, blocks, shingles, words
+from postline.llm.worker import tidy
 from postline.operators.components import connected_components, stored
 
 #: An n-gram is frequent when this share of the documents holds it.  The list of
@@ -71,7 +72,7 @@ def frequent_ngrams(docs: DataFrame, text: str, size: int, share: float = FREQUE
             yield pa.record_batch({"gram": every[at[keep]].view(np.int64), "n": n[keep]})
 
     least = share * docs.count()
-    found = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = docs.select(text).mapInArrow(tidy(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     rows = found.where(F.col("n") >= max(3.0, least)).select("gram").toPandas()
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
 
@@ -153,7 +154,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, pe
             values = np.concatenate([*(own[k] for k in keep), np.zeros(0, np.int64)])
             yield pa.record_batch({"class": ids[keep], "grams": pa.ListArray.from_arrays(offsets, values)})
 
-    rows = docs.join(wanted, "id").select("class", "text").mapInArrow(columns, "class long, grams array<long>")
+    rows = docs.join(wanted, "id").select("class", "text").mapInArrow(tidy(columns), "class long, grams array<long>")
     rows = stored(rows, "sets")
     left, right = (rows.select(F.col("class").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b")
@@ -211,7 +212,7 @@ def ngram_components(
             })
 
     schema = "id long, n long, class long, head array<long>, parts array<int>"
-    rows = stored(docs.mapInArrow(first_block, schema), "incidence")
+    rows = stored(docs.mapInArrow(tidy(first_block), schema), "incidence")
     classes = stored(
         rows.where("n > 0").groupBy("class").agg(F.min("id").alias("first"), F.max("parts").alias("parts")), "classes"
     )

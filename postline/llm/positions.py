@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postline.llm.text import ALPHANUMERIC, blocks, words
+from postline.llm.worker import tidy
 from postline.operators.components import stored
 
 #: Text bytes per row of the index, and benchmark words searched for (and broadcast) at a time.
@@ -67,7 +68,7 @@ def build_index(docs: DataFrame, terms: np.ndarray | None = None, *, id_col: str
                 })
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(build, _INDEX)
+    return rows.mapInArrow(tidy(build), _INDEX)
 
 
 def windows(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +218,7 @@ def contamination(
                         "docs": _list(pairs[0], pa.int32()), "items": _list(pairs[1], pa.int64()),
                     })
 
-        return index.mapInArrow(run, _FOUND)
+        return index.mapInArrow(tidy(run), _FOUND)
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,7 +230,7 @@ def contamination(
 
     result = "id long, n_words long, n_hit long, item_ids array<long>"
     if len(groups) == 1:
-        out = search(groups[0]).mapInArrow(unite, result)
+        out = search(groups[0]).mapInArrow(tidy(unite), result)
     else:
         found = search(groups[0])
         for group in groups[1:]:

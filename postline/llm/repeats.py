@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postline.llm.text import BLOCK_BYTES, blocks, running_hash, span_hash
+from postline.llm.worker import tidy
 from postline.operators.components import stored
 
 ANCHOR, STEP = 24, 16
@@ -216,7 +217,7 @@ def remove_repeats(
                         "distance": distance.astype(np.int32),
                     })
 
-    found = docs.select("id", "text", "tag").mapInArrow(cut, "anchor long, fragment long, id long, place long, number int, distance int")
+    found = docs.select("id", "text", "tag").mapInArrow(tidy(cut), "anchor long, fragment long, id long, place long, number int, distance int")
     equal = Window.partitionBy("anchor", "fragment").orderBy("id", "place")
     before = F.lag(F.struct("id", "place")).over(equal)
     text_of = F.shiftright(F.col("place"), 40)
@@ -245,7 +246,7 @@ def remove_repeats(
                     yield pa.record_batch([pa.array(c) for c in zip(*some, strict=True)], ["context", "id", "place", "bytes"])
 
     parts = docs.join(wanted, ["id", "tag"]).select("id", "text", "parts")
-    parts = parts.mapInArrow(fetch, "context long, id long, place long, bytes binary").repartition("context")
+    parts = parts.mapInArrow(tidy(fetch), "context long, id long, place long, bytes binary").repartition("context")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def judged(rows: list[tuple]) -> pa.RecordBatch:
@@ -268,7 +269,7 @@ def remove_repeats(
         if rows:
             yield judged(rows)
 
-    parts = parts.sortWithinPartitions("context").mapInArrow(compare, "id long, place long, number long")
+    parts = parts.sortWithinPartitions("context").mapInArrow(tidy(compare), "id long, place long, number long")
     spans = found.where("repeats").select("id", "place", F.col("number").cast("long")).union(parts)
     spans = spans.groupBy("id", text_of.alias("tag")).agg(F.collect_list(F.struct("place", "number")).alias("spans"))
 
@@ -301,7 +302,7 @@ def remove_repeats(
 
     kinds = docs.schema["rest"].dataType.simpleString()
     rows = docs.join(spans, ["id", "tag"], "left").select("id", "text", "spans", "rest")
-    rows = rows.mapInArrow(remove, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {kinds}")
+    rows = rows.mapInArrow(tidy(remove), f"id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {kinds}")
     return rows.select(
         F.nullif("id", F.lit(_NO_ID)).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept",
         *[F.col("rest")[c].alias(c) for c in carry],

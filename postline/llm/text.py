@@ -69,14 +69,21 @@ def _byte_codes() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int, inverse: bool) -> np.ndarray:
+def _new_powers(n: int, inverse: bool) -> np.ndarray:
     step = pow(_STEP, -1, 1 << 64) if inverse else _STEP
     out = np.full(n, step, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_powers = lru_cache(maxsize=2)(_new_powers)
+
+
+def _powers(n: int, inverse: bool) -> np.ndarray:
+    """Powers for usual blocks are kept; those that only a very long text needs are not."""
+    return (_kept_powers if n <= 4 * BLOCK_BYTES else _new_powers)(n, inverse)
+
+
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hash`` takes the hash of any span of ``data``."""
     size = max(1 << 20, 1 << int(len(data)).bit_length())

@@ -195,7 +195,7 @@ def test_languages_are_told_apart(spark):
 def test_segmentations_sum_to_the_chance_of_a_word():
     pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"bc", b"abc"]
     chances = np.random.default_rng(0).uniform(0.01, 0.1, size=(len(pieces), 1))
-    scorer = language.Scorer(language.Languages(["x"], chances, pieces))
+    scorer = language.Scorer(language.Languages(["x"], np.log(chances), pieces))
 
     def total(word: bytes) -> float:
         return 1.0 if not word else sum(
@@ -206,6 +206,41 @@ def test_segmentations_sum_to_the_chance_of_a_word():
     assert np.isclose(scorer.score(block)[0, 0], np.log(total(b" abcb") * total(b" abc")), rtol=1e-5)
 
 
+@pytest.mark.parametrize("at_once", [7, 20, 1 << 17])
+def test_long_words_are_summed_whole(monkeypatch, at_once):
+    """No segmentation is lost at the places where a long word is cut for reading."""
+    monkeypatch.setattr(language, "SEGMENTED_AT_ONCE", at_once)
+    pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b"ba", b"abab", b"babab"]
+    chances = np.random.default_rng(3).uniform(0.01, 0.5, size=(len(pieces), 2))
+    scorer = language.Scorer(language.Languages(["x", "y"], np.log(chances), pieces))
+    word = "ab" * 40 + "b"
+    sums = [np.ones(2)]
+    for end in range(1, len(word) + 2):
+        text = b" " + word.encode()
+        found = [(len(p), chances[k]) for k, p in enumerate(pieces) if text[:end].endswith(p)]
+        sums.append(sum(sums[end - n] * chance for n, chance in found))
+    (block,) = blocks(pa.array([word]))
+    assert np.allclose(scorer.score(block)[0], np.log(sums[-1]), rtol=1e-5)
+
+
+def test_learning_counts_expected_pieces(spark, tmp_path):
+    """One step of learning on a single word, against a sum over all its segmentations."""
+    import base64
+
+    pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab"]
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(p).decode()} {k}\n" for k, p in enumerate(pieces)))
+    rows = [(1, "ab", "x"), (2, "ab", "x"), (3, "c" * 300, "x"), (4, None, "x"), (5, "ab", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    chances = {p: 1 / len(pieces) for p in pieces}
+    ways = [[b" ", b"a", b"b"], [b" a", b"b"], [b" ", b"ab"]]
+    for _ in range(3):
+        weights = [np.prod([chances[p] for p in way]) for way in ways]
+        counts = {p: 0.01 + sum(2 * w / sum(weights) for way, w in zip(ways, weights, strict=True) if p in way) for p in pieces}
+        chances = {p: n / sum(counts.values()) for p, n in counts.items()}
+    model = language.learn(docs, str(tmp_path / "ranks"), documents=10**6)
+    assert np.allclose(np.exp(model.chances[:, 0]), [chances[p] for p in pieces])
+
+
 def test_sampling_prefers_trusted_text(spark):
     random.seed(4)
     rows = [(k, " ".join(random.choices(["good", "clean", "text"] if k % 2 else ["spam", "win", "now"], k=30))) for k in range(200)]
