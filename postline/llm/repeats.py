@@ -149,7 +149,8 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 def _repeated(rows: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """Of fragments (id, place, bytes): the runs of strings that occur earlier, as (id, place, strings)."""
     rows = sorted(set(rows))  # repeated rows are one document
-    text = np.frombuffer(b"".join(b"\0" + r[2].replace(b"\0", b"\1") for r in rows) + b"\0", np.uint8)
+    # A zero byte parts the fragments; for one inside a text stands 0xFF, which UTF-8 never uses.
+    text = np.frombuffer(b"".join(b"\0" + r[2].replace(b"\0", b"\xff") for r in rows) + b"\0", np.uint8)
     sizes = np.array([len(r[2]) for r in rows])
     begin = np.cumsum(sizes + 1) - sizes
     order, group = equal_strings(text, length)

@@ -98,6 +98,27 @@ def test_repeats_match_every_string(spark, texts, length):
     assert all(bytes(r.kept).decode() is not None and r.n == 1 for r in whole.collect())
 
 
+def test_strings_that_differ_in_a_zero_byte_are_no_repeats(spark):
+    """Pairs of texts with the bytes 0 and 1 at one place, beside a true repeat that holds both."""
+    letters = np.random.default_rng(8).integers(97, 123, (12, 150), np.uint8)
+    rows = []
+    for k, text in enumerate(letters):
+        for byte in (0, 1):
+            text[10 * k + 5] = byte
+            rows.append((2 * k + byte, text.tobytes().decode()))
+    rows += [(100, "\0\1" * 60), (101, "x" + "\0\1" * 60 + "y")]
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(frame(spark, rows), length=100).collect()}
+    for i, text in rows:
+        strings = [text[p : p + 100] for p in range(len(text) - 99)]
+        earlier = {t[p : p + 100] for j, t in rows if j < i for p in range(len(t) - 99)}
+        gone = set()
+        for p, string in enumerate(strings):
+            if string in earlier or string in strings[:p]:
+                gone.update(range(p, p + 100))
+        assert found[i] == len(gone)
+    assert found[101] == 120 and found[3] < 150
+
+
 def test_repeats_in_a_text_of_many_megabytes(spark):
     letters = np.random.default_rng(3).integers(97, 123, 17 << 20, np.uint8).tobytes().decode()
     passage, cut = letters[:300].upper(), repeats.BLOCK_BYTES - 150  # the first copy lies across two pieces
