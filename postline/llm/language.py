@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postline.llm.lookup import Lookup
 from postline.llm.pieces import LETTER, byte_classes
-from postline.llm.text import ALPHANUMERIC, BLOCK_BYTES, Block, blocks, lower_ascii, running_hash, span_hash, words
+from postline.llm.text import ALPHANUMERIC, Block, blocks, lower_ascii, running_hash, span_hash, words
 from postline.llm.worker import held, tidy
 
 #: Each language learns from about this many of its documents, picked by a hash of the row.
@@ -253,7 +253,7 @@ def identify(docs: DataFrame, model: Languages, *, text_col: str = "text", undet
         scorer = held(key, lambda: Scorer(shared.value))
         known = np.array([*shared.value.names, undetermined], object)
         for batch in batches:
-            for block in blocks(batch.column(at), BLOCK_BYTES // 2):
+            for block in blocks(batch.column(at)):
                 letters = np.concatenate(([0], np.cumsum(byte_classes(block.data) == LETTER)))[block.offsets]
                 logs = scorer.score(block)
                 if logs.shape[1]:

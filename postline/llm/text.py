@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer document makes a block of its own.
-BLOCK_BYTES = 2 << 20
+#: Bytes of text handled at once; a longer document makes a block of its own.  Arrays over a
+#: block take up to 100 times as much, in every worker.
+BLOCK_BYTES = (1 << 20) - 1
 
 _STEP = 0x9E3779B97F4A7C15 | 1  # odd, so it has an inverse modulo 2**64
 
