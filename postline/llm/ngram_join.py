@@ -11,8 +11,10 @@ facts keep the product small without losing a pair above the threshold:
   all their columns.
 
 Components need no quadratic list of pairs either.  First each row meets a few
-pivots per column, which joins large groups of near copies; then only pairs
-between different components are counted.
+pivots, which joins large groups of near copies.  The rows that share a column with
+another component get a new first block, of their rarest columns among them.  What a row holds
+alone, no partner shares: that rules out copies changed too much to link with anyone, names better
+pivots for the others, and leaves few pairs between different components.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ FREQUENT_SHARE = 0.0005
 #: Two rows share at most the smaller count in every part, which rules out most pairs without a look at
 #: their columns.
 PARTS = 128
-#: Pivots that every row meets in each of its columns.  Near copies often miss the threshold with
-#: one pivot; every further one leaves fewer of them to be compared with their whole group.
+#: Pivots of a column, and how many of all its columns' pivots a row meets: those it shares most columns
+#: with.  Near copies often miss the threshold with one pivot; every further one leaves fewer apart.
 PIVOTS = 4
 #: Sets of a class up to this many may be looked up by broadcasting their ids (8 bytes each).
 BROADCAST_IDS = 1_000_000
@@ -91,7 +93,10 @@ def _in_reach(percent: int) -> Column:
     x, y = F.col("x.n"), F.col("y.n")
     # At most this column, all columns before it and all after it are shared.
     shared = F.least(x - F.col("x.rest"), y - F.col("y.rest"))
-    return (x >= _needed(y, percent)) & (y >= _needed(x, percent)) & _possible(shared, F.least("x.rest", "y.rest"), x, y, percent)
+    return (
+        (x >= _needed(y, percent)) & (y >= _needed(x, percent)) & _possible(shared, F.least("x.rest", "y.rest"), x, y, percent)
+        & _possible(F.least("x.common", "y.common"), F.lit(0), x, y, percent)
+    )
 
 
 def _pairs(both: DataFrame) -> DataFrame:
@@ -120,8 +125,11 @@ def _as_coarse(parts: str, other: str) -> Column:
     return F.when(F.size(parts) > F.size(other), F.zip_with(*halves, lambda x, y: x.cast("int") + y)).otherwise(whole)
 
 
-def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Sum the counts of the first block per pair and discard pairs that cannot reach the threshold."""
+def _surviving(pairs: DataFrame, classes: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+    """Sum the counts of the first block per pair and discard pairs that cannot reach the threshold.
+
+    With ``most``, every ``b`` keeps that many partners only, those of largest counts.
+    """
     possible = partial(_possible, n_a=F.col("n_a"), n_b=F.col("n_b"), percent=percent)
     sums = pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("overlap"),
@@ -130,6 +138,9 @@ def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         F.first("n_b").alias("n_b"),
     )
     sums = sums.where(possible(F.col("overlap"), F.col("left")))
+    if most:
+        best = Window.partitionBy("b").orderBy(F.desc("overlap"), "a")
+        sums = sums.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
     for end in "ab":
         sums = sums.join(classes.select(F.col("class").alias(end), F.col("parts").alias(f"parts_{end}")), end)
     a, b = _as_coarse("parts_a", "parts_b"), _as_coarse("parts_b", "parts_a")
@@ -137,11 +148,9 @@ def _surviving(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return sums.where(possible(shared, F.lit(0))).select("a", "b")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of classes that meet the threshold over all their columns."""
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = stored(classes.join(ends, "class").select("class", F.col("first").alias("id")), "wanted")
+def _all_columns(wanted: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """(class, grams): the whole sets of the ``wanted`` classes, read again from one of their texts."""
+    wanted = stored(classes.join(wanted, "class").select("class", F.col("first").alias("id")), "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
 
@@ -155,8 +164,12 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, pe
             yield pa.record_batch({"class": ids[keep], "grams": pa.ListArray.from_arrays(offsets, values)})
 
     rows = docs.join(wanted, "id").select("class", "text").mapInArrow(tidy(columns), "class long, grams array<long>")
-    rows = stored(rows, "sets")
-    left, right = (rows.select(F.col("class").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
+    return stored(rows.dropDuplicates(["class"]), "sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes that meet the threshold over all their columns."""
+    left, right = (sets.select(F.col("class").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b")
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
     return both.where(
@@ -164,6 +177,36 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, pe
     ).select("a", "b")
 
 
+def _with_pivots(entries: DataFrame, percent: int, order: Column) -> DataFrame:
+    """Pairs of a column's first classes in the given order with all its other classes."""
+    entry = F.struct("class", "component", "n", "rest", "common")
+    ordered = Window.partitionBy("gram").orderBy(order, "class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pivots = F.array(*[F.nth_value(entry, k + 1).over(ordered) for k in range(PIVOTS)])
+    pairs = entries.select(entry.alias("y"), pivots.alias("pivots")).select("y", F.explode("pivots").alias("x"))
+    return _pairs(pairs.where((F.col("x.component") != F.col("y.component")) & _in_reach(percent)))
+
+
+def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """The first block of some classes, columns that fewest of them hold first, without those held alone."""
+    grams = sets.select("class", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    grams = grams.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+    rarest = Window.partitionBy("class").orderBy("holders", "gram")
+    alone = F.count_if(F.col("holders") == 1).over(Window.partitionBy("class"))
+    grams = grams.select("*", (F.col("n") - F.row_number().over(rarest)).alias("rest"), (F.col("n") - alone).alias("common"))
+    # Even with the smallest partner that its size allows, a class needs that many columns in common.
+    fit = _possible(F.col("common"), F.lit(0), F.col("n"), _needed(F.col("n"), percent), percent)
+    return grams.where((F.col("rest") + 1 >= _needed(F.col("n"), percent)) & (F.col("holders") > 1) & fit).drop("holders")
+
+
+def _apart(entries: DataFrame, joined: DataFrame) -> DataFrame:
+    """Entries of columns that several components hold, with their component."""
+    entries = entries.drop("component").join(joined.withColumnRenamed("node", "class"), "class", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "class"))
+    same = Window.partitionBy("gram")
+    entries = entries.select("*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high"))
+    return stored(entries.where("low != high").drop("low", "high"), "entries")
+
+
 def _class_of(grams: np.ndarray) -> int:
     """One id for equal sets: a sum of their hashes, the same with or without the frequent bit."""
     plain = grams & np.uint64((1 << 63) - 1)
@@ -222,27 +265,33 @@ def ngram_components(
     entries = entries.select("*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
     entries = stored(entries.where("low != high").drop("low", "high").dropDuplicates(["gram", "class"]), "entries")
 
-    entry = F.struct("class", "n", "rest")
-    ordered = same.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pivots = F.array(*[F.nth_value(entry, k + 1).over(ordered) for k in range(PIVOTS)])
-    pairs = entries.select(entry.alias("y"), pivots.alias("pivots")).select("y", F.explode("pivots").alias("x"))
-    pairs = _pairs(pairs.where((F.col("x.class") < F.col("y.class")) & _in_reach(percent)))
-    links = stored(_linked(_surviving(pairs, classes, percent), docs, classes, size, percent), "links")
+    entries = entries.withColumn("component", F.col("class")).withColumn("common", F.col("n"))
+    pairs = stored(_surviving(_with_pivots(entries, percent, F.col("class")), classes, percent, most=PIVOTS), "pairs")
+    ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    links = stored(_linked(pairs, _all_columns(ends, docs, classes, size), percent), "links")
     joined = connected_components(links, "a", "b")
 
-    entries = entries.join(joined.withColumnRenamed("node", "class"), "class", "left")
-    entries = entries.withColumn("component", F.coalesce("component", "class"))
-    entries = entries.select("*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high"))
-    entries = stored(entries.where("low != high").drop("low", "high"), "entries")
-    a, b = entries.alias("x"), entries.alias("y")
+    entries = _apart(entries, joined)
+    sets = _all_columns(entries.select("class").distinct(), docs, classes, size)
+    entries = _rarest_first(sets, percent)
+    entries = _apart(entries, joined)
+    central = F.desc(F.col("common") / F.col("n"))
+    pairs = _surviving(_with_pivots(entries, percent, central), classes, percent, most=PIVOTS)
+    links = stored(links.union(_linked(pairs, sets, percent)), "links")
+    joined = connected_components(links, "a", "b")
+
+    entries = _apart(entries, joined)
+    # The smaller set of a pair shares more of its columns than the threshold says, so it needs fewer of them here.
+    few = F.col("rest") + 1 >= F.ceil(F.col("n") * (2 * percent) / (100 + percent))
+    a, b = entries.where(few).alias("x"), entries.alias("y")
     pairs = a.join(
         b,
         (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.component") != F.col("y.component"))
-        & (F.col("x.class") < F.col("y.class"))
+        & (F.struct("x.n", "x.class") < F.struct("y.n", "y.class"))
         & _in_reach(percent),
     )
-    more = _linked(_surviving(_pairs(pairs), classes, percent), docs, classes, size, percent)
+    more = _linked(_surviving(_pairs(pairs), classes, percent), sets, percent)
     joined = connected_components(links.union(more), "a", "b")
 
     named = classes.select("class", F.col("first").alias("class_id")).join(

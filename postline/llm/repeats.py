@@ -36,6 +36,8 @@ _JOINED = 1 << 19
 _ROWS = 1 << 16
 _PLACE = np.uint64((1 << 24) - 1)
 _NO_ID = -(2**63)
+#: Bits of an anchor's hash that its key leaves out, to shuffle less.  Anchors of one key are merely compared.
+_KEY_BITS = np.uint64(24)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -213,7 +215,7 @@ def remove_repeats(
                     anchor, fragment, document, start, number, distance = fragments(data, offsets, length)
                     document = document + block.first
                     yield pa.record_batch({
-                        "anchor": anchor.view(np.int64), "fragment": fragment.view(np.int64), "id": ids[document],
+                        "anchor": (anchor >> _KEY_BITS).view(np.int64), "fragment": fragment.view(np.int64), "id": ids[document],
                         "place": tags[document] << 40 | start + begin, "number": number.astype(np.int32),
                         "distance": distance.astype(np.int32),
                     })
@@ -229,7 +231,7 @@ def remove_repeats(
     found = found.repartition("anchor").select("*", F.coalesce(repeats, F.lit(False)).alias("repeats")).select(
         "*", (F.min("fragment").over(anchors) != F.max("fragment").over(anchors)).alias("differ")
     )
-    found = stored(found.where("repeats or differ").drop("fragment", "differ"), "fragments")
+    found = stored(found.where("repeats or differ").drop("anchor", "fragment", "differ"), "fragments")
 
     wanted = found.where("not repeats").groupBy("id", text_of.alias("tag")).agg(
         F.collect_set(F.struct("place", "number", "distance")).alias("parts")
