@@ -11,10 +11,11 @@ facts keep the product small without losing a pair above the threshold:
   all their columns.
 
 Components need no quadratic list of pairs either.  First each row meets a few
-pivots, which joins large groups of near copies.  The rows that share a column with
-another component get a new first block, of their rarest columns among them.  What a row holds
-alone, no partner shares: that rules out copies changed too much to link with anyone, names better
-pivots for the others, and leaves few pairs between different components.
+pivots, which joins large groups of near copies.  Columns that few rows of several
+components hold are then multiplied out.  Rows that meet in a column of many holders first get a
+new first block, of their rarest columns among them.  What a row holds alone, no partner shares:
+that rules out copies changed too much to link with anyone, names better pivots for the
+others, and leaves few pairs between different components.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ from postline.llm.text import BLANK_SEPARATED, blocks, shingles, words
 from postline.llm.worker import tidy
 from postline.operators.components import connected_components, stored
 
-#: An n-gram is frequent when this share of the documents holds it.  The list of
+#: Columns of up to this many holders are multiplied out, so that a row meets at most as many others in each.
+FEW_HOLDERS = 64
+#: An n-gram is frequent when more documents hold it, but at least this share of all.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
-FREQUENT_SHARE = 0.0005
+FREQUENT_SHARE = 0.0001
 #: Columns also fall into parts by their hash, this many or, in large sets, one for every 4 to 8 columns.
 #: Two rows share at most the smaller count in every part, which rules out most pairs without a look at
 #: their columns.
@@ -59,11 +62,14 @@ def _sets(text: pa.Array, size: int, frequent: np.ndarray | None = None) -> Iter
 
 
 def frequent_ngrams(docs: DataFrame, text: str, size: int, share: float = FREQUENT_SHARE) -> np.ndarray:
-    """Sorted hashes of the n-grams that at least ``share`` of all documents hold.
+    """Sorted hashes of the n-grams that more than ``FEW_HOLDERS`` and at least ``share`` of all documents hold.
 
     Every document counts.  An n-gram that frequent overall reaches half the
     share in some batch; batches report only those.
     """
+    number = docs.count()
+    least = max(FEW_HOLDERS + 1, share * number)
+    share = least / max(number, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,9 +79,8 @@ def frequent_ngrams(docs: DataFrame, text: str, size: int, share: float = FREQUE
             keep = n >= max(3, share / 2 * batch.num_rows)
             yield pa.record_batch({"gram": every[at[keep]].view(np.int64), "n": n[keep]})
 
-    least = share * docs.count()
     found = docs.select(text).mapInArrow(tidy(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = found.where(F.col("n") >= max(3.0, least)).select("gram").toPandas()
+    rows = found.where(F.col("n") >= least).select("gram").toPandas()
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -186,6 +191,20 @@ def _with_pivots(entries: DataFrame, percent: int, order: Column) -> DataFrame:
     return _pairs(pairs.where((F.col("x.component") != F.col("y.component")) & _in_reach(percent)))
 
 
+def _multiplied(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that share a column."""
+    # The smaller set of a pair shares more of its columns than the threshold says, so it needs fewer of them here.
+    few = F.col("rest") + 1 >= F.ceil(F.col("n") * (2 * percent) / (100 + percent))
+    a, b = entries.where(few).alias("x"), entries.alias("y")
+    return _pairs(a.join(
+        b,
+        (F.col("x.gram") == F.col("y.gram"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (F.struct("x.n", "x.class") < F.struct("y.n", "y.class"))
+        & _in_reach(percent),
+    ))
+
+
 def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     """The first block of some classes, columns that fewest of them hold first, without those held alone."""
     grams = sets.select("class", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
@@ -272,27 +291,22 @@ def ngram_components(
     joined = connected_components(links, "a", "b")
 
     entries = _apart(entries, joined)
-    sets = _all_columns(entries.select("class").distinct(), docs, classes, size)
-    entries = _rarest_first(sets, percent)
-    entries = _apart(entries, joined)
+    holders = entries.groupBy("gram").agg((F.count(F.lit(1)) > FEW_HOLDERS).alias("many"))
+    entries = stored(entries.join(holders, "gram"), "entries")
+    rare = _surviving(_multiplied(entries.where("not many"), percent), classes, percent)
+
+    # If two rows share many-holder columns only, both are among these rows, whose new blocks find the pair.
+    crowded = entries.where("many").select("class").distinct()
+    sets = _all_columns(crowded, docs, classes, size)
+    entries = _apart(_rarest_first(sets, percent), joined)
     central = F.desc(F.col("common") / F.col("n"))
-    pairs = _surviving(_with_pivots(entries, percent, central), classes, percent, most=PIVOTS)
-    links = stored(links.union(_linked(pairs, sets, percent)), "links")
+    pairs = stored(_surviving(_with_pivots(entries, percent, central), classes, percent, most=PIVOTS).union(rare), "pairs")
+    ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    links = stored(links.union(_linked(pairs, _all_columns(ends, docs, classes, size), percent)), "links")
     joined = connected_components(links, "a", "b")
 
-    entries = _apart(entries, joined)
-    # The smaller set of a pair shares more of its columns than the threshold says, so it needs fewer of them here.
-    few = F.col("rest") + 1 >= F.ceil(F.col("n") * (2 * percent) / (100 + percent))
-    a, b = entries.where(few).alias("x"), entries.alias("y")
-    pairs = a.join(
-        b,
-        (F.col("x.gram") == F.col("y.gram"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.struct("x.n", "x.class") < F.struct("y.n", "y.class"))
-        & _in_reach(percent),
-    )
-    more = _linked(_surviving(_pairs(pairs), classes, percent), sets, percent)
-    joined = connected_components(links.union(more), "a", "b")
+    pairs = _surviving(_multiplied(_apart(entries, joined), percent), classes, percent)
+    joined = connected_components(links.union(_linked(pairs, sets, percent)), "a", "b")
 
     named = classes.select("class", F.col("first").alias("class_id")).join(
         joined.withColumnRenamed("node", "class"), "class", "left"
