@@ -32,7 +32,7 @@ from postline.llm.text import BLANK_SEPARATED, blocks, shingles, words
 from postline.llm.worker import tidy
 from postline.operators.components import connected_components, stored
 
-#: Columns of up to this many holders are multiplied out, so that a row meets at most as many others in each.
+#: Columns of up to twice as many holders are multiplied out, so that a row meets at most as many others in each.
 FEW_HOLDERS = 64
 #: An n-gram is frequent when more documents hold it, but at least this share of all.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
@@ -76,7 +76,7 @@ def frequent_ngrams(docs: DataFrame, text: str, size: int, share: float = FREQUE
             every = np.sort(np.concatenate([*_sets(batch.column(0), size), np.zeros(0, np.uint64)]))
             at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else every.astype(int)
             n = np.diff(np.concatenate((at, [len(every)])))
-            keep = n >= max(3, share / 2 * batch.num_rows)
+            keep = n >= max(2, share / 2 * batch.num_rows)
             yield pa.record_batch({"gram": every[at[keep]].view(np.int64), "n": n[keep]})
 
     found = docs.select(text).mapInArrow(tidy(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -291,7 +291,7 @@ def ngram_components(
     joined = connected_components(links, "a", "b")
 
     entries = _apart(entries, joined)
-    holders = entries.groupBy("gram").agg((F.count(F.lit(1)) > FEW_HOLDERS).alias("many"))
+    holders = entries.groupBy("gram").agg((F.count(F.lit(1)) > 2 * FEW_HOLDERS).alias("many"))
     entries = stored(entries.join(holders, "gram"), "entries")
     rare = _surviving(_multiplied(entries.where("not many"), percent), classes, percent)
 
