@@ -28,17 +28,22 @@ def _clean_title(df: DataFrame) -> DataFrame:
     return df.withColumn("title", F.nullif(title, F.lit("")))
 
 
+def titled_postings(landed: DataFrame) -> DataFrame:
+    """Postings with an opening date and a cleaned ``title``."""
+    return _clean_title(landed).where(
+        F.col("title").isNotNull()
+        & F.col("start_date").isNotNull()
+        & ~((F.col("source_format") == "pdf") & F.col("position").isNull())
+    )
+
+
 def salary_ranges_of(landed: DataFrame) -> DataFrame:
     """Count, lowest start, highest end and mean midpoint per title and opening year.
 
     ``landed`` must already hold distinct rows with file_name, position,
     source_format, start_date, salary_start and salary_end.
     """
-    rows = _clean_title(landed).where(
-        F.col("title").isNotNull()
-        & F.col("start_date").isNotNull()
-        & ~((F.col("source_format") == "pdf") & F.col("position").isNull())
-    )
+    rows = titled_postings(landed)
     midpoint = (F.col("salary_start") + F.col("salary_end")) / 2
     return rows.groupBy(
         F.col("title").alias("position"), F.year("start_date").alias("open_year")

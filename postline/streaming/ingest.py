@@ -15,7 +15,7 @@ Three queries make up a deployment, each with its own checkpoint:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -295,10 +295,15 @@ def _set_current(spark: SparkSession, table_root: str, version: str) -> None:
 
 def publish_version(spark: SparkSession, df: DataFrame, table_root: str, *, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of a table and make it current in one step."""
+    return publish(spark, table_root, lambda path: df.write.partitionBy(*partition_by).parquet(path))
+
+
+def publish(spark: SparkSession, table_root: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new version's folder and make it current in one step."""
     import uuid
 
     version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+    write(version)
     _set_current(spark, table_root, version)
     return version
 
