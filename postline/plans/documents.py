@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, VariantType
@@ -97,6 +99,14 @@ def json_reason(body: Column) -> Column:
     return F.when(F.coalesce(F.size(objects), F.lit(0)) < 1, F.lit("malformed_json"))
 
 
+def pdf_texts_judged(blobs: DataFrame, decoder: Decoder | str, keep: Sequence[str]) -> DataFrame:
+    """``path``, ``keep`` and the ``reason`` why a PDF yields no posting: 'no_content', 'undecodable' or null."""
+    blobs = blobs.withColumn("no_bytes", F.coalesce(F.octet_length("content"), F.lit(0)) == 0)
+    decoded = _pdf_to_text(blobs, decoder, keep=[*keep, "no_bytes"])
+    reason = F.when(F.col("no_bytes"), "no_content").when(F.col("error").isNotNull(), "undecodable")
+    return decoded.select("path", *keep, reason.alias("reason"))
+
+
 def json_schema_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Keys and value types that the JSON files hold, and whether the posting schema declares them.
 
@@ -129,9 +139,11 @@ def json_schema_crawl(spark: SparkSession, folder: str) -> DataFrame:
     ).select("key", "json_type", "objects", "files", declared.alias("declared"))
 
 
-def quarantine_of(texts: DataFrame, docs: DataFrame, pdf_text: DataFrame) -> DataFrame:
+def quarantine_of(texts: DataFrame, docs: DataFrame, pdfs: DataFrame) -> DataFrame:
     """Bad files of each format with their reason, each path judged by its first version.
 
+    ``pdfs`` comes judged (``pdf_texts_judged``), one version per path.
+
     Reasons are computed on the map side, so the once-per-path shuffle moves a
     short reason instead of the file's text.
     """
@@ -141,14 +153,7 @@ def quarantine_of(texts: DataFrame, docs: DataFrame, pdf_text: DataFrame) -> Dat
     j = earliest_per_path(
         docs.select("path", "modification_time", json_reason(F.col("body")).alias("reason"))
     ).select(F.lit("json").alias("source_format"), "path", "modification_time", "reason")
-    p = pdf_text.select(
-        F.lit("pdf").alias("source_format"),
-        "path",
-        "modification_time",
-        F.when(F.col("error").startswith("no content"), F.lit("no_content"))
-        .when(F.col("error").isNotNull(), F.lit("undecodable"))
-        .alias("reason"),
-    )
+    p = pdfs.select(F.lit("pdf").alias("source_format"), "path", "modification_time", "reason")
     bad = t.unionByName(j).unionByName(p).where(F.col("reason").isNotNull())
     return bad.select("source_format", F.col("path").alias("source_path"), "modification_time", "reason")
 
@@ -158,8 +163,8 @@ def quarantine_bad_inputs(spark: SparkSession, folder: str) -> DataFrame:
     blobs = earliest_per_path(
         pdf_blobs(spark, folder).where(pdf_admitted("path")).select("path", "modification_time", "content")
     )
-    pdf_text = _pdf_to_text(blobs, FORM_FEED_TEXT, keep=["modification_time"])
-    return quarantine_of(bulletin_texts(spark, folder), posting_docs(spark, folder), pdf_text)
+    pdfs = pdf_texts_judged(blobs, FORM_FEED_TEXT, ["modification_time"])
+    return quarantine_of(bulletin_texts(spark, folder), posting_docs(spark, folder), pdfs)
 
 
 # --- inventory and cross-format matching -----------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postline.operators import postings as P
-from postline.plans.documents import json_reason, text_reason
+from postline.plans.documents import json_reason, pdf_texts_judged, text_reason
 from postline.schema import POSTING_COLUMNS, RECORD_COLUMNS
 from postline.sources import files
 from postline.sources.pdf import FORM_FEED_TEXT, Decoder, pdf_admitted, pdf_to_text
@@ -105,14 +105,8 @@ def quarantine_rows(
         "modification_time",
         json_reason(F.col("body")).alias("reason"),
     )
-    decoded = pdf_to_text(pdf, decoder, keep=["modification_time"])
-    p = decoded.select(
-        F.lit("pdf").alias("source_format"),
-        F.col("path").alias("source_path"),
-        "modification_time",
-        F.when(F.col("error").startswith("no content"), F.lit("no_content"))
-        .when(F.col("error").isNotNull(), F.lit("undecodable"))
-        .alias("reason"),
+    p = pdf_texts_judged(pdf, decoder, ["modification_time"]).select(
+        F.lit("pdf").alias("source_format"), F.col("path").alias("source_path"), "modification_time", "reason"
     )
     return t.unionByName(j).unionByName(p).where(F.col("reason").isNotNull())
 
@@ -326,15 +320,18 @@ def current_table(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, table_root))
 
 
-def console_monitor(records: DataFrame, *, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Print how many postings of each format every micro-batch brings, for watching a running job.
+def console_monitor(
+    records: DataFrame, *, rows: int = 1000, available_now: bool = False, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Print the postings of every micro-batch, values untruncated, for watching a running job.
 
-    Counting happens on the executors; however large a batch is, a line per format is printed.
+    Of a batch with more than ``rows`` postings, the first ``rows`` that come are printed, and a note that
+    there are more; no others reach the console's process.
     """
 
     def show(batch: DataFrame, number: int) -> None:
-        for row in batch.groupBy("source_format").count().orderBy("source_format").collect():
-            print(f"batch {number}: {row['count']} {row['source_format']} postings", flush=True)
+        print(f"batch {number}", flush=True)
+        batch.show(rows, truncate=False)
 
     w = records.writeStream.foreachBatch(show)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)

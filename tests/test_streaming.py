@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from postline.plans import documents
 from postline.streaming import ingest, windows
 
 # A made-up bulletin for the tests.
@@ -68,6 +69,31 @@ def test_stream_equals_batch(spark, scratch):
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
 
+def test_console_prints_whole_postings(spark, scratch, capsys):
+    folders = _folders(scratch)
+    # A made-up bulletin with a long line.
+    _write(f"{folders.text}/a.txt", BULLETIN.format(n=1) + "DUTIES\r\n" + "patrols parks " * 30 + "daily\r\n")
+    _write(f"{folders.text}/b.txt", BULLETIN.format(n=2))
+    text, json, pdf = ingest.document_streams(spark, folders)
+    ingest.run_available_now(ingest.console_monitor(ingest.postings_of(text, json, pdf), available_now=True))
+    printed = capsys.readouterr().out
+    assert "patrols parks " * 30 + "daily" in printed and "CLERK 1" in printed and "CLERK 2" in printed
+
+
+def test_files_without_bytes_are_set_aside(spark):
+    t0, schema = dt.datetime(2020, 1, 1), "path string, modification_time timestamp"
+    texts = spark.createDataFrame([("a.txt", t0, "")], schema + ", value string")
+    docs = spark.createDataFrame([("a.json", t0, "")], schema + ", body string")
+    pdfs = [("empty.pdf", t0, b""), ("null.pdf", t0, None), ("bad.pdf", t0, b"\xff"), ("good.pdf", t0, b"Class Code: 1")]
+    pdfs = spark.createDataFrame(pdfs, schema + ", content binary")
+    found = {r.source_path: r.reason for r in ingest.quarantine_rows(texts, docs, pdfs).collect()}
+    expected = {"a.txt": "empty", "a.json": "malformed_json", "empty.pdf": "no_content", "null.pdf": "no_content", "bad.pdf": "undecodable"}
+    assert found == expected
+    judged = documents.pdf_texts_judged(pdfs, documents.FORM_FEED_TEXT, ["modification_time"])
+    batch = documents.quarantine_of(texts, docs, judged)
+    assert {r.source_path: r.reason for r in batch.collect()} == expected
+
+
 def _log(spark, root, rows, schema):
     for i, chunk in enumerate(rows):
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{root}/log/chunk-{i:05d}")
