@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ FEW_HOLDERS = 64
 #: An n-gram is frequent when more documents hold it, but at least this share of all.  The list of
 #: frequent n-grams is broadcast; it has at most (mean set size / share) entries.
 FREQUENT_SHARE = 0.0001
+COUNTED_TOGETHER = 10_000
 #: Columns also fall into parts by their hash, this many or, in large sets, one for every 4 to 8 columns.
 #: Two rows share at most the smaller count in every part, which rules out most pairs without a look at
 #: their columns.
@@ -64,23 +66,20 @@ def _sets(text: pa.Array, size: int, frequent: np.ndarray | None = None) -> Iter
 def frequent_ngrams(docs: DataFrame, text: str, size: int, share: float = FREQUENT_SHARE) -> np.ndarray:
     """Sorted hashes of the n-grams that more than ``FEW_HOLDERS`` and at least ``share`` of all documents hold.
 
-    Every document counts.  An n-gram that frequent overall reaches half the
-    share in some batch; batches report only those.
+    Every document counts.  Tasks report the n-grams that ``COUNTED_TOGETHER`` documents hold more than
+    once, so that one of few holders may be missed; the order of columns then differs, not the result.
     """
-    number = docs.count()
-    least = max(FEW_HOLDERS + 1, share * number)
-    share = least / max(number, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            every = np.sort(np.concatenate([*_sets(batch.column(0), size), np.zeros(0, np.uint64)]))
+        sets = chain.from_iterable(_sets(batch.column(0), size) for batch in batches)
+        for some in batched(sets, COUNTED_TOGETHER):
+            every = np.sort(np.concatenate(some))
             at = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if len(every) else every.astype(int)
             n = np.diff(np.concatenate((at, [len(every)])))
-            keep = n >= max(2, share / 2 * batch.num_rows)
-            yield pa.record_batch({"gram": every[at[keep]].view(np.int64), "n": n[keep]})
+            yield pa.record_batch({"gram": every[at[n > 1]].view(np.int64), "n": n[n > 1]})
 
     found = docs.select(text).mapInArrow(tidy(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = found.where(F.col("n") >= least).select("gram").toPandas()
+    rows = found.where(F.col("n") >= max(FEW_HOLDERS + 1, share * docs.count())).select("gram").toPandas()
     return np.sort(rows["gram"].to_numpy(np.int64).view(np.uint64))
 
 
