@@ -325,13 +325,17 @@ def console_monitor(
 ) -> StreamingQuery:
     """Print the postings of every micro-batch, values untruncated, for watching a running job.
 
-    Of a batch with more than ``rows`` postings, the first ``rows`` that come are printed, and a note that
-    there are more; no others reach the console's process.
+    Of a batch with more than ``rows`` postings, the first ``rows`` that come are printed after their
+    number; no others reach the console's process.
     """
 
     def show(batch: DataFrame, number: int) -> None:
-        print(f"batch {number}", flush=True)
-        batch.show(rows, truncate=False)
+        batch = batch.persist()  # printing alone reads some partitions only, but state is kept for all
+        try:
+            print(f"batch {number}: {batch.count()} postings", flush=True)
+            batch.show(rows, truncate=False)
+        finally:
+            batch.unpersist()
 
     w = records.writeStream.foreachBatch(show)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)

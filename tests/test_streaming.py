@@ -75,7 +75,8 @@ def test_console_prints_whole_postings(spark, scratch, capsys):
     _write(f"{folders.text}/a.txt", BULLETIN.format(n=1) + "DUTIES\r\n" + "patrols parks " * 30 + "daily\r\n")
     _write(f"{folders.text}/b.txt", BULLETIN.format(n=2))
     text, json, pdf = ingest.document_streams(spark, folders)
-    ingest.run_available_now(ingest.console_monitor(ingest.postings_of(text, json, pdf), available_now=True))
+    records = ingest.postings_of(ingest.once_per_path(text), json, pdf)  # with state over several partitions
+    ingest.run_available_now(ingest.console_monitor(records, available_now=True))
     printed = capsys.readouterr().out
     assert "patrols parks " * 30 + "daily" in printed and "CLERK 1" in printed and "CLERK 2" in printed
 
