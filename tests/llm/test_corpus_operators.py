@@ -314,9 +314,69 @@ the Free Software Foundation, either version 3 of the License, or
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software.""",
+    "CC0-1.0": """To the extent possible under law, A. Author Inc. has waived all copyright
+and related or neighboring rights to this work.""",
+    "Zlib": "SPDX-License-Identifier: Zlib",
+    "BSD-2-Clause": """Copyright 2020 A. Author. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1) Redistributions of source code must retain the above copyright notice.""",
 }
 
 
+def test_licence_wordings_that_differ_in_names(spark):
+    """Holders, other subjects and a copyright line belong to the notice; names here are made up."""
+    bsd, isc = WRAPPED["BSD-3-Clause"], WRAPPED["ISC"]
+    endorse = bsd.index("2. Neither")
+    advert = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement: This product includes
+   software developed by Example Inc.
+"""
+    rows = [
+        (bsd.replace("the copyright holder", "Example Inc."), ["BSD-3-Clause"]),
+        (bsd.replace("the copyright holder", "the Example\n   Foundation, Ltd.").replace("its\n   contributors", "any contributors"), ["BSD-3-Clause"]),
+        (bsd.replace("2. Neither", "b) Neither"), ["BSD-3-Clause"]),
+        (bsd[:endorse] + advert + bsd[endorse:], ["BSD-4-Clause"]),
+        (bsd[:endorse], ["BSD-2-Clause"]),
+        (isc.replace("and/or", "and"), ["ISC"]),
+        (WRAPPED["GPL-3.0-or-later"].replace("program", "file of Example"), ["GPL-3.0-or-later"]),
+        ("Copyright 2019 Example. All rights reserved.\n" + WRAPPED["Apache-2.0"], ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0-or-later"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", ["MIT OR Apache-2.0"]),
+        ("SPDX-License-Identifier: MIT-0", []),
+        ("Neither the name of " + "word " * 100_000, []),
+        ("This " * 100_000, []),
+    ]
+    found = licenses.scan_licenses(frame(spark, [(i, text) for i, (text, _) in enumerate(rows)])).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_licenses_wrapped_over_lines(spark):
     rows = []
     for name, text in WRAPPED.items():
