@@ -1,10 +1,9 @@
 """Choose documents that resemble trusted text, by importance resampling.
 
 Two generative models over hashed word n-grams are counted, one from trusted
-documents and one from the whole corpus.  A passage's importance is the ratio of its
-probabilities under them.  A document weighs as much as its least important passage, so
-that a few foul lines count in a long text too.  Adding Gumbel noise to the logarithms and
-keeping the top k draws k documents without replacement in proportion to their weights.
+documents and one from the whole corpus.  A document weighs as much as the ratio of its
+probabilities under them.  Adding Gumbel noise to the logarithms and keeping the top k
+draws k documents without replacement in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -23,34 +22,27 @@ from postline.operators.components import stored
 CELLS = 1 << 16
 #: Ids of trusted documents are broadcast up to this many (8 bytes each).
 BROADCAST_IDS = 1_000_000
-#: Words per passage; a shorter text is one passage.
-PASSAGE = 24
-#: Log ratios are summed over a passage, divided by its words and counted this many times, so
-#: that texts are not chosen or refused for their length alone.
-WEIGHT_SCALE = 50.0
 
 
-def _cells(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of all words and pairs of neighbouring words, the word each ends with, and texts' word offsets."""
+def _cells(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of all words and pairs of neighbouring words, and the text each is from."""
     found = words(block, BLANK_SEPARATED)
     text = np.repeat(np.arange(len(block)), found.counts())
     second = np.flatnonzero(text[1:] == text[:-1]) + 1
     pairs = mix(found.hashes[second - 1] * np.uint64(3) + found.hashes[second])
     cells = (np.concatenate([found.hashes, pairs]) % np.uint64(CELLS)).astype(np.int64)
-    return cells, np.concatenate([np.arange(len(text)), second]), found.offsets
+    return cells, np.concatenate([text, text[second]])
 
 
-def _least_passage(log_ratios: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text the lowest mean of ``PASSAGE`` neighbouring words' values, NaN without words."""
-    n = np.diff(offsets)
-    text = np.repeat(np.arange(len(n)), n)
-    end = np.minimum(np.arange(len(text)) + PASSAGE, offsets[1:][text])
-    start = np.maximum(end - PASSAGE, offsets[:-1][text])
-    sums = np.concatenate([[0.0], np.cumsum(log_ratios)])
-    out = np.full(len(n), np.nan)
-    if len(text):
-        out[n > 0] = np.minimum.reduceat((sums[end] - sums[start]) / (end - start), offsets[:-1][n > 0])
-    return out
+def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Per cell, the logarithm of its probability under the target's model over that under the corpus's model.
+
+    Unseen n-grams count once per cell in the target, and in the corpus as often as it is larger, so that
+    both models are smoothed alike and rare n-grams speak for neither.
+    """
+    if not target.any():
+        return np.zeros(len(target))
+    return np.log(target + 1) - np.log(raw * (target.sum() / raw.sum()) + 1)
 
 
 def _counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +53,10 @@ def _counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             trusted = batch.column(1).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(0)):
-                cells, word, offsets = _cells(block)
-                good = np.repeat(trusted[block.first : block.first + len(block)], np.diff(offsets))
+                cells, text = _cells(block)
+                good = trusted[block.first : block.first + len(block)]
                 sums[1] += np.bincount(cells, minlength=CELLS)
-                sums[0] += np.bincount(cells[good[word]], minlength=CELLS)
+                sums[0] += np.bincount(cells[good[text]], minlength=CELLS)
         cell = np.flatnonzero(sums[1])
         yield pa.record_batch({"cell": cell, "target": sums[0][cell], "raw": sums[1][cell]})
 
@@ -117,20 +109,17 @@ def resample(
     if good.count() <= BROADCAST_IDS:
         good = F.broadcast(good)
     target, raw = _counts(docs.join(good, "id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    ratio = np.log((target + 1) / (target.sum() + CELLS)) - np.log((raw + 1) / (raw.sum() + CELLS))
-    if not target.any():
-        ratio[:] = 0
-    ratio = docs.sparkSession.sparkContext.broadcast(ratio)
+    ratio = docs.sparkSession.sparkContext.broadcast(log_ratios(target, raw))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                cells, word, offsets = _cells(block)
-                sums = np.bincount(word, ratio.value[cells], offsets[-1])
-                weight = WEIGHT_SCALE * _least_passage(sums, offsets)
+                cells, text = _cells(block)
+                weight = np.bincount(text, ratio.value[cells], len(block))
+                wordless = np.bincount(text, minlength=len(block)) == 0
                 yield pa.record_batch({
                     "id": batch.column(0).slice(block.first, len(block)),
-                    "log_weight": pa.array(weight, mask=np.isnan(weight)),
+                    "log_weight": pa.array(weight, mask=wordless),
                     "noise": batch.column(2).slice(block.first, len(block)),
                 })
 

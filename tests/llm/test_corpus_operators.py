@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -271,6 +272,32 @@ def test_sampling_prefers_trusted_text(spark):
     assert len(found) == 201 and len(chosen) == 80 and all(i % 2 for i in chosen)
 
 
+def test_sampling_weights_match_plain_counts(spark):
+    texts = {1: "a b a", 2: "b a", 3: "c", 4: "a c c " * 50_000, 5: "a b a", 6: "", 7: None}
+    grams = {i: (w := (t or "").split()) + list(zip(w, w[1:], strict=False)) for i, t in texts.items()}
+    docs = frame(spark, [*texts.items(), (2, texts[2])]).withColumn("trusted", F.lit("clashing name"))
+    target = Counter(grams[1] + 2 * grams[2])
+    raw = Counter(g for own in [*grams.values(), grams[2]] for g in own)
+    size = target.total() / raw.total()
+    found = resampling.resample(docs, docs.where("doc_id <= 2")).collect()
+    assert len(found) == 8
+    for r in found:
+        if not grams[r.doc_id]:
+            assert r.log_weight is None and not r.selected
+        else:
+            assert np.isclose(r.log_weight, sum(np.log((target[g] + 1) / (raw[g] * size + 1)) for g in grams[r.doc_id]))
+
+
+def test_documents_are_drawn_in_proportion_to_their_weights(spark):
+    docs = frame(spark, [(k, "x" if k % 2 else "y") for k in range(20_000)])
+    trusted = docs.where("doc_id % 2 = 1 and doc_id < 12000 or doc_id < 4000")
+    found = resampling.resample(docs, trusted, share=0.02, seed=3).toPandas()
+    weight = np.exp(found.log_weight.groupby(found.doc_id % 2).first())
+    drawn = found.selected.groupby(found.doc_id % 2).sum()
+    assert drawn.sum() == 400 and weight[1] > 2 * weight[0]
+    assert abs(drawn[1] / 400 - weight[1] / weight.sum()) < 0.08  # three and a half standard deviations
+
+
 def test_licenses(spark):
     mit = " ".join(s + "." for name in ("mit-grant", "notice-kept", "as-is") for s in licenses.SENTENCES[name])
     rows = [(1, "Prose.\nReleased under the MIT License.\nMore"), (2, mit), (3, "permission"), (4, None), (5, "All Rights  reserved!")]
