@@ -14,6 +14,11 @@ path already read is not read again.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,3 +108,44 @@ def read_binary_files(spark: SparkSession, folder: str, glob: str = PDF_GLOB) ->
         .load(folder)
         .select("path", "modificationTime", "length", "content")
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def default_store(spark: SparkSession) -> str:
+    """What comes before ``/`` in full paths of the store that plain paths belong to."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/")).toString().rstrip("/")
+
+
+def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, modification_time, length, content`` of exactly these files; no folder is listed.
+
+    ``paths`` are full (``file:/folder/name``, ``s3a://bucket/name``).  Files that are empty, gone or hidden
+    by their name have a row with nulls.
+    """
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    none = spark.createDataFrame([], schema)
+
+    def read(names: Sequence[str]) -> DataFrame:
+        if not names:
+            return none
+        literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in names]
+        files = spark.read.format("binaryFile").load(literal)
+        return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+    try:
+        found = read(paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        with ThreadPoolExecutor(32) as pool:
+            there = list(pool.map(lambda path: path_exists(spark, path), paths))
+        found = read([path for path, exists in zip(paths, there, strict=True) if exists])
+    with_bytes = {row.path for row in found.select("path").collect()}  # reads no content
+    empty = [(path, None, None, None) for path in paths if path not in with_bytes]
+    return found.unionByName(spark.createDataFrame(empty, schema)) if empty else found

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postline.operators.rows import row_digest
 from postline.plans.landed import titled_postings
+from postline.sources.files import path_exists
 from postline.streaming.ingest import current_version, publish
 
 _READ = ["file_name", "position", "classcode", "source_format", "start_date", "end_date", "salary_start", "salary_end"]
@@ -78,8 +79,7 @@ def finished(partials: DataFrame) -> dict[str, DataFrame]:
 
 
 def _has_version(spark: SparkSession, table_root: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/_CURRENT")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return path_exists(spark, f"{table_root.rstrip('/')}/_CURRENT")
 
 
 def add_batch(postings: DataFrame, number: int, table_root: str) -> None:

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from postline.plans import documents
-from postline.streaming import ingest, windows
+from postline.sources.pdf import FORM_FEED_TEXT
+from postline.streaming import ingest, notices, windows
 
 # A made-up bulletin for the tests.
 BULLETIN = "CLERK {n}\r\nClass Code:  00{n}\r\nOpen Date:  01-0{n}-15\r\nANNUAL SALARY\r\n$40,000 to $50,000\r\n"
@@ -69,6 +70,53 @@ def test_stream_equals_batch(spark, scratch):
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
 
 
+def _notified(spark, root: str, log: list[tuple]):
+    """Add made-up notices to the log, run the stream until it has read them, and return what landed."""
+    spark.createDataFrame(log, "source_format string, path string").write.mode("append").parquet(f"{root}/notices")
+    stream = spark.readStream.schema("source_format string, path string").option("maxFilesPerTrigger", 2).parquet(f"{root}/notices")
+    tables = (f"{root}/table", f"{root}/quarantine")
+    ingest.run_available_now(notices.start_notified_ingest(stream, *tables, f"{root}/ckpt", available_now=True))
+    landed, bad = (spark.read.parquet(t) for t in tables)
+    return (
+        sorted((r.source_path.removeprefix(f"file:{root}/"), r.classcode or "") for r in landed.collect()),
+        sorted((r.source_path.removeprefix(f"file:{root}/"), r.reason) for r in bad.collect()),
+    )
+
+
+def test_named_files_are_read_once(spark, scratch):
+    _write(f"{scratch}/in/a [1]*{{x}}.txt", BULLETIN.format(n=1))
+    _write(f"{scratch}/in/b%20é+?.txt", BULLETIN.format(n=2))
+    _write(f"{scratch}/in/unnamed.txt", BULLETIN.format(n=3))
+    _write(f"{scratch}/in/empty.txt", "")
+    _write(f"{scratch}/in/j.json", '[{"classcode": "J1"}, {"classcode": "J1"}]')
+    _write(f"{scratch}/in/bad.json", '{"classcode": ')
+    _write(f"{scratch}/in/p.pdf", b"CLERK\nClass Code: 7777\f page", binary=True)
+    _write(f"{scratch}/in/q.pdf", b"\xff\xfe", binary=True)
+    _write(f"{scratch}/in/r.PDF", b"not admitted", binary=True)
+    a = ("text", f"{scratch}/in/a [1]*{{x}}.txt")
+    first = [
+        a, a, ("text", f"file://{a[1]}"), ("text", f"{scratch}/in/empty.txt"), ("text", f"{scratch}/in/gone.txt"),
+        *[("json", f"{scratch}/in/{name}.json") for name in ("j", "bad")],
+        *[("pdf", f"{scratch}/in/{name}") for name in ("p.pdf", "q.pdf", "r.PDF")], ("text", None), (None, a[1]), ("csv", a[1]),
+    ]
+    landed, bad = _notified(spark, scratch, first)
+    assert [path for path, _ in landed] == ["in/a [1]*{x}.txt", "in/j.json", "in/j.json", "in/p.pdf"]
+    assert [path for path, _ in bad] == ["in/bad.json", "in/empty.txt", "in/gone.txt", "in/q.pdf"]
+    _write(a[1], BULLETIN.format(n=9))  # a rewrite of a file already read
+    again = _notified(spark, scratch, [*first, ("text", f"{scratch}/in/b%20é+?.txt")])
+    assert again == (sorted([*landed, ("in/b%20é+?.txt", "002")]), bad)
+
+
+def test_batch_of_notices_delivered_again_lands_once(spark, scratch):
+    paths = [f"file:{scratch}/in/{n}.txt" for n in range(1, 7)]
+    for n, path in enumerate(paths, 1):
+        _write(path.removeprefix("file:"), BULLETIN.format(n=n))
+    named = [("text", path) for path in paths]
+    for part in (named[:2], named, named):  # the first try broke off after two files
+        notices.ingest_named(spark, part, 5, f"{scratch}/table", f"{scratch}/bad", FORM_FEED_TEXT)
+    assert sorted(r.source_path for r in spark.read.parquet(f"{scratch}/table").collect()) == paths
+
+
 def test_console_prints_whole_postings(spark, scratch, capsys):
     folders = _folders(scratch)
     # A made-up bulletin with a long line.
