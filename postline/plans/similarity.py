@@ -4,7 +4,8 @@ Similarity is the Jaccard index of 5-word shingle sets.  Exact copies are
 collapsed to one representative per text digest first, so a text copied many
 times is shingled and compared once.  Candidate pairs among distinct texts come
 from banded MinHash locality-sensitive hashing; every candidate's similarity
-is then computed exactly from the two shingle sets.
+is then computed exactly from the two shingle sets.  Families of revisions also
+look for pairs that this missed, through rare shingles.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postline.operators.components import connected_components, stored
 from postline.operators.rows import spread_after_shuffle
 from postline.operators.versions import latest_per_path
 from postline.plans.bulletins import latest_fields
@@ -116,6 +118,11 @@ def _candidate_pairs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     left = keyed.select(F.col("digest").alias("a"), "band", "bucket")
     right = keyed.select(F.col("digest").alias("b"), "band", "bucket")
     pairs = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return _with_similarity(pairs, texts)
+
+
+def _with_similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Digest pairs ``a, b`` with the Jaccard index of their shingle sets."""
     sets = texts.select("digest", "shingles")
     return (
         pairs.join(sets.withColumnRenamed("digest", "a").withColumnRenamed("shingles", "sa"), "a")
@@ -128,6 +135,25 @@ def _candidate_pairs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     )
 
 
+def _pairs_by_rare_shingles(texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """Digest pairs of different groups, every pair at least ``min_similarity`` alike among them.
+
+    Of n shingles such a pair shares at least ``min_similarity * n``.  So if every text keeps its rarest
+    shingles, as many as it may lack plus one, the pair has one of those in common.
+    """
+    each = texts.select("digest", F.explode("shingles").alias("s")).select("digest", F.xxhash64("s").alias("h"))
+    holders = each.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+    ordered = each.join(holders, "h").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
+    size = F.size("all")
+    kept = size - F.ceil(size * min_similarity - 1e-6).cast("int") + 1
+    rare = ordered.select("digest", size.alias("size"), F.explode(F.slice("all", 1, F.least(kept, size))).alias("s"))
+    rare = rare.where("s.n > 1").join(groups, "digest").select("digest", "size", "group", F.col("s.h").alias("h"))
+    left, right = rare.alias("l"), rare.alias("r")
+    sizes = F.least("l.size", "r.size") >= F.greatest("l.size", "r.size") * min_similarity - 1e-6
+    pairs = left.join(right, (F.col("l.h") == F.col("r.h")) & (F.col("l.group") < F.col("r.group")) & sizes)
+    return pairs.select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b")).distinct()
+
+
 def near_duplicate_bulletins(
     spark: SparkSession, folder: str, min_similarity: float = 0.7, bands: int = 10, rows: int = 4
 ) -> DataFrame:
@@ -150,31 +176,12 @@ def near_duplicate_bulletins(
     ).dropDuplicates(["path_a", "path_b"])
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    ``edges`` has columns (src, dst); ``nodes`` has ``id``.  Min-label
-    propagation: every round each node takes the smallest label among itself
-    and its neighbours, until no label changes.  Each round's labels are
-    checkpointed to the shared checkpoint folder so the lineage stays short and
-    a lost executor recomputes one round, not all of them.
-    """
-    _ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    while True:
-        offered = both.join(labels, both["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
+def _grouped(digests: DataFrame, links: DataFrame) -> DataFrame:
+    """``digests`` with the ``group`` that links put each digest in."""
+    found = connected_components(links, "a", "b").select(F.col("node").alias("digest"), "component")
+    return digests.join(found, "digest", "left").select(
+        *digests.columns, F.coalesce("component", "digest").alias("group")
+    )
 
 
 def revision_groups(
@@ -183,21 +190,17 @@ def revision_groups(
     """Families of revisions: paths linked by near copies, transitively.
 
     group_path is the smallest path of the family, size its number of paths.
+    MinHash finds nearly all families at once; what it may have missed is then looked for
+    between families only, through rare shingles, so that no link is lost.
     """
     digests, texts = _distinct_texts(spark, folder)
-    near = _candidate_pairs(texts, bands, rows).where(F.col("similarity") >= min_similarity)
-    reps = digests.groupBy("digest").agg(F.min("path").alias("rep"))
-    edges = (
-        near.join(reps.withColumnRenamed("digest", "a").withColumnRenamed("rep", "src"), "a")
-        .join(reps.withColumnRenamed("digest", "b").withColumnRenamed("rep", "dst"), "b")
-        .select("src", "dst")
-    )
-    labels = connected_components(edges, reps.select(F.col("rep").alias("id")))
-    per_path = digests.join(reps, "digest").join(labels, reps["rep"] == labels["id"]).select(
-        "path", F.col("label").alias("group_path")
-    )
-    sizes = per_path.groupBy("group_path").agg(F.count(F.lit(1)).alias("size"))
-    return per_path.join(sizes, "group_path").select("path", "group_path", "size")
+    alike = F.col("similarity") >= min_similarity
+    links = stored(_candidate_pairs(texts, bands, rows).where(alike).select("a", "b"), "links")
+    groups = stored(_grouped(texts.select("digest"), links), "groups")
+    missed = _with_similarity(_pairs_by_rare_shingles(texts, groups, min_similarity), texts).where(alike)
+    per_path = _grouped(digests, links.unionByName(missed.select("a", "b")))
+    families = per_path.groupBy("group").agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("size"))
+    return per_path.join(families, "group").select("path", "group_path", "size")
 
 
 def duties_topic_clusters(spark: SparkSession, folder: str, k: int = 8, seed: int = 7) -> DataFrame:

@@ -54,8 +54,9 @@ def test_near_duplicates_against_all_pairs(spark, folder):
             assert pair in got
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_revision_groups_are_connected_components(spark, folder):
+@pytest.mark.parametrize("folder, options", [*((f, {}) for f in FOLDERS), (FOLDERS[0], {"bands": 1, "rows": 40})])
+def test_revision_groups_are_connected_components(spark, folder, options):
+    """The last case finds hardly any pair by MinHash, so that links come from rare shingles."""
     paths, exact = _pairs(folder)
     parent = {p: p for p in paths}
 
@@ -73,5 +74,5 @@ def test_revision_groups_are_connected_components(spark, folder):
     for p in paths:
         groups.setdefault(find(p), []).append(p)
     want = {p: (min(g), len(g)) for g in groups.values() for p in g}
-    got = {r.path: (r.group_path, r.size) for r in S.revision_groups(spark, folder).collect()}
+    got = {r.path: (r.group_path, r.size) for r in S.revision_groups(spark, folder, **options).collect()}
     assert got == want
