@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from postline.functions import vocabulary as V
 from postline.functions.outline import conjunction, requirement_outline
 from postline.operators.reachability import reachable
+from postline.operators.versions import earliest_per_path
 from postline.plans import audit, bulletins, documents, exams, vacancies
+from postline.sources.pdf import pdf_admitted
 from postline.sources.tables import landed_postings
+from postline.streaming.ingest import postings_of
 from tests.conftest import data_dir, odd_dir
 
 FOLDERS = [data_dir("sf0.001"), data_dir("sf0.01")] + ([odd_dir()] if odd_dir() else [])
@@ -239,3 +242,33 @@ def test_reextraction_diff(spark, folder, scratch):
     found = audit.reextraction_diff(spark, folder, f"{scratch}/changes")
     assert rows_of(found) == expected
     assert rows_of(spark.read.parquet(f"{scratch}/changes").select("path", "field")) == changes
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_landed_files_are_reconciled_with_the_folders(spark, folder):
+    due = {(r.source_format, r.source_path) for r in first_postings(spark, folder).collect()}
+    written, landed = {}, defaultdict(list)
+    for kind, name in (("text", "bulletin_texts"), ("json", "posting_docs"), ("pdf", "pdf_blobs")):
+        for r in spark.read.parquet(f"{folder}/{name}.parquet").select("path", "modification_time").collect():
+            written[kind, r.path] = max(r.modification_time, written.get((kind, r.path), r.modification_time))
+    for r in landed_postings(spark, folder).collect():
+        landed[r.source_format, r.source_path].append(tuple(r))
+    expected = Counter()
+    for file in due | set(landed):
+        rows, last = landed.get(file, []), written.get(file)
+        arrived = max((r[-1] for r in rows if r[-1]), default=None)
+        if not rows:
+            status = "missing"
+        elif last is None:
+            status = "orphan"
+        else:
+            status = "outdated" if arrived and last > arrived else "current"
+        expected[(*file, status, last, arrived, len(rows), len(rows) - len(set(rows)))] += 1
+    assert rows_of(audit.reconcile_landed_postings(spark, folder)) == expected
+
+
+def first_postings(spark, folder):
+    """Postings of the first version of every file, as the ingest stream lands them."""
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("bulletin_texts", "posting_docs", "pdf_blobs")]
+    text, json, pdf = (earliest_per_path(t) for t in tables)
+    return postings_of(text, json, pdf.where(pdf_admitted("path")))
