@@ -1,75 +1,77 @@
 """Near-copies of bulletins (revisions, reposts) and clusters of similar duties.
 
-Similarity is the Jaccard index of 5-word shingle sets.  Exact copies are
-collapsed to one representative per text digest first, so a text copied many
-times is shingled and compared once.  Candidate pairs among distinct texts come
-from banded MinHash locality-sensitive hashing; every candidate's similarity
-is then computed exactly from the two shingle sets.  Families of revisions also
-look for pairs that this missed, through rare shingles.
+Similarity is the Jaccard index of 5-word shingle sets, kept as 64-bit hashes of
+the shingles.  Exact copies share one representative, so a text copied many
+times is compared once.  Candidate pairs among distinct texts come from banded
+MinHash locality-sensitive hashing; every candidate's similarity is then computed
+from the two shingle sets.  Families of revisions also look for pairs that this
+missed, through rare shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postline.operators.components import connected_components, stored
 from postline.operators.rows import spread_after_shuffle
 from postline.operators.versions import latest_per_path
 from postline.plans.bulletins import latest_fields
-from postline.session import checkpoint_root
 from postline.sources.tables import bulletin_texts
 
 SHINGLE_WORDS = 5
+# Shingles are counted in so many classes to tell common ones from rare ones.
+SHINGLE_CLASSES = 1 << 20
+# Two alike texts must share so many of their rarest shingles, or all that the smaller one has to share.
+RARE_IN_COMMON = 10
 
 
 def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Set of ``width``-word shingles of the lower-cased text split on whitespace.
+    """Hashes of the distinct ``width``-word shingles of the lower-cased text split on whitespace.
 
-    Whitespace runs are first folded to single spaces; one regular expression
-    then captures, at every word start, the next ``width`` words through a
-    look-ahead, so overlapping shingles come out in one linear pass.  A text
-    shorter than ``width`` words is one shingle of all its words.
+    A shingle's hash is made from the hashes of its words.  A text shorter than ``width`` words is one
+    shingle of all its words; one without words has none (null).
     """
-    norm = F.regexp_replace(F.regexp_replace(F.lower(text), r"(?U)\s+", " "), r"^ | \z", "")
-    window = " ".join(["[^ ]+"] * width)
-    grams = F.regexp_extract_all(norm, F.lit(r"(?:^| )(?=(" + window + r"))"), F.lit(1))
-    return (
-        F.when(F.size(grams) > 0, F.array_distinct(grams))
-        .when(norm != "", F.array(norm))
-    )
 
+    def of_words(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - width)
+        grams = F.transform(starts, lambda i: F.xxhash64(*[words[i + k] for k in range(width)]))
+        return F.when(F.size(words) >= width, F.array_distinct(grams)).when(F.size(words) > 0, F.array(F.xxhash64(words)))
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda word: word != "")
+    # Bound as a lambda's argument, the hashes of the words are computed once per text.
+    return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), of_words)[0]
 
 
-def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(paths with their text digest, one row per distinct text with its shingles).
+def _distinct_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(each path with the ``id`` of its latest text, the ids in use, the shingles of every row by ``id``).
 
-    The digest is computed on the map side; one shuffle keeps each path's
-    latest text, and one more (by digest, with an explicit partition count so
-    adaptive execution keeps the CPU-heavy shingling spread over every core)
-    keeps one copy of each distinct text.
+    Shingles are taken in the scan and stored where they arise.  Only paths, times and digests are
+    shuffled to find each path's latest text and the one row that stands for all rows with that text.
     """
-    src = bulletin_texts(spark, folder).where(F.col("value") != "")
-    latest = latest_per_path(
-        src.select("path", "modification_time", F.sha2("value", 256).alias("digest"), "value")
-    )
-    digests = latest.select("path", "digest")
-    texts = (
-        spread_after_shuffle(latest.select("digest", "value"), "digest")
-        .dropDuplicates(["digest"])
-        .select("digest", shingles(F.col("value")).alias("shingles"))
-        .where(F.size("shingles") > 0)
+    rows = stored(
+        bulletin_texts(spark, folder)
+        .where(F.col("value") != "")
+        .select(
+            "path",
+            "modification_time",
+            F.sha2("value", 256).alias("digest"),
+            F.monotonically_increasing_id().alias("id"),
+            shingles(F.col("value")).alias("shingles"),
+        ),
+        "shingles",
     )
-    # Read three times (signatures and both sides of the verification join):
-    # materialise once in the shared checkpoint folder.
-    _ensure_checkpoint_dir(spark)
-    return digests, texts.checkpoint()
+    versions = rows.select("path", "modification_time", "digest", "id")
+    latest = latest_per_path(versions, F.struct("modification_time", "id")).select("path", "digest", "id")
+    first = latest.groupBy("digest").agg(F.min("id").alias("id"))
+    paths = stored(latest.drop("id").join(first, "digest").select("path", "id"), "paths")
+    return paths, stored(paths.select("id").distinct(), "ids"), rows.select("id", "shingles").where(F.size("shingles") > 0)
 
 
 def _mix(x: Column) -> Column:
@@ -87,71 +89,95 @@ def _seeds(n: int, seed: int = 17) -> list[int]:
 
 
 def minhash_signature(texts: DataFrame, key: str, hashes: int) -> DataFrame:
-    """``key, sig``: the MinHash signature (``hashes`` values) of each shingle set.
+    """``key, sig``: the MinHash signature (``hashes`` values) of each set of shingle hashes.
 
-    Each shingle is hashed once with 64-bit xxHash; hash function i is that
-    value XOR a fixed random seed, mixed by xorshift (a bijection), so the
-    family costs a few bit operations per shingle.  The minimum per function
-    is a plain aggregate in generated code, and each task reduces a text's
-    shingles to one row before the shuffle.
+    Hash function i is the shingle's hash XOR a fixed random seed, mixed by
+    xorshift (a bijection), so the family costs a few bit operations per
+    shingle.  The minimum per function is a plain aggregate in generated code,
+    and each task reduces a text's shingles to one row before the shuffle.
     """
-    exploded = texts.select(key, F.explode("shingles").alias("s")).select(key, F.xxhash64("s").alias("h"))
+    exploded = texts.select(key, F.explode("shingles").alias("h"))
     mins = [F.min(_mix(F.col("h").bitwiseXOR(F.lit(s)))).alias(f"h{i}") for i, s in enumerate(_seeds(hashes))]
     return exploded.groupBy(key).agg(*mins).select(key, F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
 
 
-def _candidate_pairs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Digest pairs sharing at least one LSH band, with their exact shingle Jaccard.
+def _candidate_pairs(texts: DataFrame, ids: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Pairs of the texts ``ids`` sharing at least one LSH band, with their shingle Jaccard.
 
     A band is ``rows`` consecutive signature values; two texts are candidates
     when all values of some band agree, which happens with probability
     1 - (1 - J^rows)^bands for Jaccard similarity J.  Candidates are then
-    verified on the shingle sets themselves, so reported similarities are exact.
+    verified on the shingle sets themselves.
     """
-    sig = minhash_signature(texts, "digest", bands * rows)
+    sig = minhash_signature(texts, "id", bands * rows).join(ids, "id", "left_semi")
     keyed = sig.select(
-        "digest",
+        "id",
         F.posexplode(
             F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
         ).alias("band", "bucket"),
     )
-    left = keyed.select(F.col("digest").alias("a"), "band", "bucket")
-    right = keyed.select(F.col("digest").alias("b"), "band", "bucket")
+    left = keyed.select(F.col("id").alias("a"), "band", "bucket")
+    right = keyed.select(F.col("id").alias("b"), "band", "bucket")
     pairs = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
     return _with_similarity(pairs, texts)
 
 
 def _with_similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Digest pairs ``a, b`` with the Jaccard index of their shingle sets."""
-    sets = texts.select("digest", "shingles")
+    """Pairs of texts ``a, b`` with the Jaccard index of their shingle sets.
+
+    Pairs are stored first: where they are few, Spark then sends them to the sets instead of shuffling those.
+    """
+    pairs = stored(pairs, "pairs")
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
+    sets = texts.join(members, "id", "left_semi").select("id", "shingles")
+    common = F.size(F.array_intersect("sa", "sb"))
     return (
-        pairs.join(sets.withColumnRenamed("digest", "a").withColumnRenamed("shingles", "sa"), "a")
-        .join(sets.withColumnRenamed("digest", "b").withColumnRenamed("shingles", "sb"), "b")
-        .select(
-            "a",
-            "b",
-            (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
-        )
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+        .select("a", "b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity"))
     )
 
 
+def _rarest_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """``id, size, rarest``: each text's rarest shingles, as many as a text so similar may lack and ``RARE_IN_COMMON`` more.
+
+    Any order that is the same for all texts is right.  This one sorts by how often shingles of the same class
+    occur: a table of fixed size that sets phrases of many texts apart from the others.
+    """
+    each = texts.select(F.explode("shingles").alias("h"))
+    counts = each.groupBy(F.col("h").bitwiseAND(SHINGLE_CLASSES - 1).alias("class")).agg(F.count(F.lit(1)).alias("n"))
+    frequency = np.zeros(SHINGLE_CLASSES, dtype=np.int64)
+    counted = counts.toArrow()
+    frequency[counted["class"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = []
+            for hashes in batch["shingles"]:
+                lacking = len(hashes) - int(np.ceil(len(hashes) * min_similarity - 1e-6))
+                order = np.lexsort((hashes, frequency[hashes & (SHINGLE_CLASSES - 1)]))
+                kept.append(hashes[order[: lacking + RARE_IN_COMMON]])
+            yield pd.DataFrame({"id": batch["id"], "size": batch["shingles"].map(len), "rarest": kept})
+
+    return texts.select("id", "shingles").mapInPandas(rarest, "id long, size int, rarest array<long>")
+
+
 def _pairs_by_rare_shingles(texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
-    """Digest pairs of different groups, every pair at least ``min_similarity`` alike among them.
+    """Pairs of texts of different groups, every pair at least ``min_similarity`` alike among them.
 
     Of n shingles such a pair shares at least ``min_similarity * n``.  So if every text keeps its rarest
-    shingles, as many as it may lack plus one, the pair has one of those in common.
+    shingles, as many as it may lack and c more, the pair has c of those in common.
     """
-    each = texts.select("digest", F.explode("shingles").alias("s")).select("digest", F.xxhash64("s").alias("h"))
-    holders = each.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-    ordered = each.join(holders, "h").groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
-    size = F.size("all")
-    kept = size - F.ceil(size * min_similarity - 1e-6).cast("int") + 1
-    rare = ordered.select("digest", size.alias("size"), F.explode(F.slice("all", 1, F.least(kept, size))).alias("s"))
-    rare = rare.where("s.n > 1").join(groups, "digest").select("digest", "size", "group", F.col("s.h").alias("h"))
+    kept = _rarest_shingles(texts, min_similarity).join(groups, "id", "left_semi")
+    holders = F.count(F.lit(1)).over(Window.partitionBy("h"))
+    shared = kept.select("id", "size", F.explode("rarest").alias("h")).withColumn("holders", holders).where("holders > 1")
+    rare = stored(shared.select("id", "size", "h"), "rare").join(groups, "id")
     left, right = rare.alias("l"), rare.alias("r")
     sizes = F.least("l.size", "r.size") >= F.greatest("l.size", "r.size") * min_similarity - 1e-6
+    common = F.least(F.lit(RARE_IN_COMMON), F.ceil(F.least("l.size", "r.size") * min_similarity - 1e-6))
     pairs = left.join(right, (F.col("l.h") == F.col("r.h")) & (F.col("l.group") < F.col("r.group")) & sizes)
-    return pairs.select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b")).distinct()
+    counted = pairs.groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b"), common.alias("common")).count()
+    return counted.where("count >= common").select("a", "b")
 
 
 def near_duplicate_bulletins(
@@ -162,26 +188,24 @@ def near_duplicate_bulletins(
     Pairs sharing an identical text have similarity 1 and are always listed.
     The result is, by definition, quadratic in the size of a family of copies.
     """
-    digests, texts = _distinct_texts(spark, folder)
-    near = _candidate_pairs(texts, bands, rows).where(F.col("similarity") >= min_similarity)
-    da = digests.select(F.col("path").alias("pa"), F.col("digest").alias("a"))
-    db = digests.select(F.col("path").alias("pb"), F.col("digest").alias("b"))
+    paths, ids, texts = _distinct_texts(spark, folder)
+    near = _candidate_pairs(texts, ids, bands, rows).where(F.col("similarity") >= min_similarity)
+    da = paths.select(F.col("path").alias("pa"), F.col("id").alias("a"))
+    db = paths.select(F.col("path").alias("pb"), F.col("id").alias("b"))
     across = near.join(da, "a").join(db, "b").select("pa", "pb", "similarity")
-    copies = da.join(db, da["a"] == db["b"]).where(F.col("pa") != F.col("pb")).select(
+    copies = da.join(db, da["a"] == db["b"]).where(F.col("pa") < F.col("pb")).select(
         "pa", "pb", F.lit(1.0).alias("similarity")
     )
-    both = across.unionByName(copies)
-    return both.select(
+    # Every path has one text and every pair of texts comes once, so no pair of paths comes twice.
+    return across.unionByName(copies).select(
         F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "similarity"
-    ).dropDuplicates(["path_a", "path_b"])
+    )
 
 
-def _grouped(digests: DataFrame, links: DataFrame) -> DataFrame:
-    """``digests`` with the ``group`` that links put each digest in."""
-    found = connected_components(links, "a", "b").select(F.col("node").alias("digest"), "component")
-    return digests.join(found, "digest", "left").select(
-        *digests.columns, F.coalesce("component", "digest").alias("group")
-    )
+def _grouped(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """``ids`` with the ``group`` that links put each text in."""
+    found = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
+    return ids.join(found, "id", "left").select(*ids.columns, F.coalesce("component", "id").alias("group"))
 
 
 def revision_groups(
@@ -193,12 +217,12 @@ def revision_groups(
     MinHash finds nearly all families at once; what it may have missed is then looked for
     between families only, through rare shingles, so that no link is lost.
     """
-    digests, texts = _distinct_texts(spark, folder)
+    paths, ids, texts = _distinct_texts(spark, folder)
     alike = F.col("similarity") >= min_similarity
-    links = stored(_candidate_pairs(texts, bands, rows).where(alike).select("a", "b"), "links")
-    groups = stored(_grouped(texts.select("digest"), links), "groups")
+    links = stored(_candidate_pairs(texts, ids, bands, rows).where(alike).select("a", "b"), "links")
+    groups = stored(_grouped(ids, links), "groups")
     missed = _with_similarity(_pairs_by_rare_shingles(texts, groups, min_similarity), texts).where(alike)
-    per_path = _grouped(digests, links.unionByName(missed.select("a", "b")))
+    per_path = _grouped(paths, links.unionByName(missed.select("a", "b")))
     families = per_path.groupBy("group").agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("size"))
     return per_path.join(families, "group").select("path", "group_path", "size")
 

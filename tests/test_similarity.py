@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from postline.plans import similarity as S
+from postline.session import checkpoint_root
 from tests.conftest import data_dir, odd_dir
 
 FOLDERS = [data_dir("sf0.001")] + ([odd_dir()] if odd_dir() else [])
@@ -76,3 +80,28 @@ def test_revision_groups_are_connected_components(spark, folder, options):
     want = {p: (min(g), len(g)) for g in groups.values() for p in g}
     got = {r.path: (r.group_path, r.size) for r in S.revision_groups(spark, folder, **options).collect()}
     assert got == want
+
+
+def _made_up_bulletins(spark, folder, passage):
+    """200 made-up texts of words drawn at random around one passage that all share; returns their size in bytes."""
+    rng = random.Random(5)
+    rows = []
+    for n in range(200):
+        words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(1000)]
+        rows.append((f"/{n}.txt", dt.datetime(2020, 1, 1), " ".join([*words[:500], passage, *words[500:]])))
+    schema = "path string, modification_time timestamp, value string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/bulletin_texts.parquet")
+    return sum(len(value) for _, _, value in rows)
+
+
+def _stored_bytes(spark):
+    roots = {r.removeprefix("file:") for r in (checkpoint_root(spark), spark.sparkContext.getCheckpointDir())}
+    return sum(os.path.getsize(os.path.join(d, f)) for r in roots for d, _, files in os.walk(r) for f in files)
+
+
+@pytest.mark.parametrize("query, rows", [(S.revision_groups, 200), (S.near_duplicate_bulletins, 0)])
+def test_little_more_than_the_texts_is_stored(spark, scratch, query, rows):
+    size = _made_up_bulletins(spark, scratch, "applications are accepted online only " * 3)
+    before = _stored_bytes(spark)
+    assert query(spark, scratch).count() == rows
+    assert size < _stored_bytes(spark) - before < 2 * size
