@@ -437,3 +437,8 @@ def test_exam_type_is_learned_from_the_notice_outside_the_requirements(spark, tm
     labels.write.parquet(f"{tmp_path}/class_annotations.parquet")
     found = A.exam_type_classifier(spark, str(tmp_path)).collect()
     assert {r["path"].rsplit("/", 1)[-1]: r["predicted"] for r in found} == kinds
+
+
+def test_duties_words_are_not_grouped_by_bulletin(spark):
+    plan = B.duties_term_frequency(spark, FOLDERS[0])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(word#" in plan and not re.search(r"hashpartitioning\(word#\d+, path#", plan)
