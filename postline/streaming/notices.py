@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postline.session import state_by_cores
 from postline.sources.files import default_store, path_exists, read_named_files
 from postline.sources.pdf import FORM_FEED_TEXT, Decoder, pdf_admitted
 from postline.streaming.ingest import DEFAULT_TRIGGER, postings_of, quarantine_rows
@@ -84,4 +85,5 @@ def start_notified_ingest(
 
     writer = files.dropDuplicates(["source_format", "path"]).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.foreachBatch(land).start()
+    with state_by_cores(spark):
+        return writer.foreachBatch(land).start()

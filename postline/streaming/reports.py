@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postline.operators.rows import row_digest
 from postline.plans.landed import titled_postings
 from postline.sources.files import path_exists
+from postline.session import state_by_cores
 from postline.streaming.ingest import current_version, publish
 
 _READ = ["file_name", "position", "classcode", "source_format", "start_date", "end_date", "salary_start", "salary_end"]
@@ -117,7 +118,8 @@ def start_live_reports(
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, number: add_batch(batch, number, table_root))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_by_cores(postings.sparkSession):
+        return writer.start()
 
 
 def report(spark: SparkSession, table_root: str, name: str) -> DataFrame:

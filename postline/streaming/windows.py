@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postline.functions.extract import extract_fields
+from postline.streaming.ingest import run_available_now, write_stream
 
 ARRIVAL_WATERMARK = "2 hours"
 WINDOW = "1 hour"
@@ -39,11 +40,10 @@ def hourly_arrivals(docs: DataFrame, watermark: str = ARRIVAL_WATERMARK, window:
     # The heartbeat filter names the event-time column so that the optimizer
     # keeps it above the watermark: pushed into the scan, heartbeats would
     # never reach the watermark they exist to move.
-    files = timed.where(F.col("path").isNotNull() | F.col("modification_time").isNull()).dropDuplicates(
-        ["path", "modification_time"]
-    )
+    files = timed.where(F.col("path").isNotNull() | F.col("modification_time").isNull())
+    # Codes are extracted first, so that no texts are shuffled.
     coded = extract_fields(files, ["classcode"], keep=["path", "modification_time"])
-    agg = coded.groupBy(F.window("modification_time", window).alias("w")).agg(
+    agg = coded.dropDuplicates(["path", "modification_time"]).groupBy(F.window("modification_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.collect_set("classcode").alias("classes")
     )
     return agg.select(
@@ -53,16 +53,7 @@ def hourly_arrivals(docs: DataFrame, watermark: str = ARRIVAL_WATERMARK, window:
 
 def run_hourly_arrivals(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Run ``hourly_arrivals`` to a checkpointed Parquet table until the input is drained."""
-    q = (
-        hourly_arrivals(docs)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", root + "/checkpoint")
-        .option("path", root + "/windows")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    run_available_now(write_stream(hourly_arrivals(docs), root + "/windows", root + "/checkpoint", available_now=True))
     return spark.read.parquet(root + "/windows")
 
 
@@ -116,14 +107,5 @@ def dedupe_recent_content(docs: DataFrame, horizon: str = "30 days") -> DataFram
 
 def run_content_dedupe(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Run ``dedupe_recent_content`` to a checkpointed Parquet table until drained."""
-    q = (
-        dedupe_recent_content(docs)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", root + "/checkpoint")
-        .option("path", root + "/kept")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    run_available_now(write_stream(dedupe_recent_content(docs), root + "/kept", root + "/checkpoint", available_now=True))
     return spark.read.parquet(root + "/kept")

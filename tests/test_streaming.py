@@ -143,6 +143,16 @@ def test_files_without_bytes_are_set_aside(spark):
     assert {r.source_path: r.reason for r in batch.collect()} == expected
 
 
+def test_state_has_one_partition_per_core(spark, scratch):
+    cores, setting = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    assert cores < int(setting)
+    schema = "path string, modification_time timestamp, value string"
+    windows.run_hourly_arrivals(spark, _log(spark, scratch, [[("a", dt.datetime(2020, 1, 1), "Class Code: 1")]], schema), scratch)
+    for operator in "01":
+        assert len([name for name in os.listdir(f"{scratch}/checkpoint/state/{operator}") if name.isdigit()]) == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == setting
+
+
 def _log(spark, root, rows, schema):
     for i, chunk in enumerate(rows):
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{root}/log/chunk-{i:05d}")
