@@ -248,7 +248,8 @@ def remove_repeats(
                 for some in batched(rows, _ROWS):
                     yield pa.record_batch([pa.array(c) for c in zip(*some, strict=True)], ["context", "id", "place", "bytes"])
 
-    parts = docs.join(wanted, ["id", "tag"]).select("id", "text", "parts")
+    # With the columns of the last join, so that Spark shuffles the texts once for both.
+    parts = docs.join(wanted, ["id", "tag"]).select("id", "text", "parts", "rest")
     parts = parts.mapInArrow(tidy(fetch), "context long, id long, place long, bytes binary").repartition("context")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -440,3 +440,17 @@ def test_empty_tables(spark, scratch):
         url_reputation.judge_urls(spark.createDataFrame([], "page_id long, url string")), token_files.read_tokens(spark, scratch),
     ):
         assert result.collect() == []
+
+
+def test_texts_are_shuffled_once_to_remove_repeats(spark, capsys):
+    docs = spark.createDataFrame([(1, "a" * 150, "en"), (2, "b" * 150, "en")], "doc_id long, text string, lang string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        repeats.remove_repeats(docs, carry=("lang",)).explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange [id" in capsys.readouterr().out
