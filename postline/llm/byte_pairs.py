@@ -219,7 +219,7 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(tidy(run), f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(run, asks_model=True), f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, rank_file: str, *, ids_col: str = "token_ids") -> DataFrame:
@@ -245,4 +245,4 @@ def decode(tokens: DataFrame, rank_file: str, *, ids_col: str = "token_ids") ->
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(tidy(run), f"{schema}, decoded binary")
+    return tokens.mapInArrow(tidy(run, asks_model=True), f"{schema}, decoded binary")

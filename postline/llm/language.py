@@ -269,5 +269,5 @@ def identify(docs: DataFrame, model: Languages, *, text_col: str = "text", undet
                 )
 
     schema = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, docs.schema, strict=True))
-    out = docs.toDF(*names).mapInArrow(tidy(run), f"{schema}, lang_pred string, score double")
+    out = docs.toDF(*names).mapInArrow(tidy(run, asks_model=True), f"{schema}, lang_pred string, score double")
     return out.toDF(*docs.columns, "lang_pred", "score")

@@ -38,6 +38,16 @@ def _list(values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
+def _words_in_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and where each text's end among them; reading the texts in parts takes less memory."""
+    hashes, counts = [], []
+    for part in blocks(texts):
+        found = words(part, ALPHANUMERIC)
+        hashes.append(found.hashes)
+        counts.append(found.counts())
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def build_index(docs: DataFrame, terms: np.ndarray | None = None, *, id_col: str = "doc_id", text_col: str = "text"):
     """The positional index of all texts, restricted to the given sorted term hashes if any."""
     wanted = docs.sparkSession.sparkContext.broadcast(terms)
@@ -48,20 +58,21 @@ def build_index(docs: DataFrame, terms: np.ndarray | None = None, *, id_col: str
         made = 0
         for batch in batches:
             for block in blocks(batch.column(1), INDEX_BLOCK_BYTES):
-                found = words(block, ALPHANUMERIC)
-                order = np.arange(len(found.hashes))
+                ids = batch.column(0).slice(block.first, len(block))
+                hashes, ends = _words_in_parts(batch.column(1).slice(block.first, len(block)))
+                order = np.arange(len(hashes))
                 if wanted.value is not None:
-                    at = np.minimum(np.searchsorted(wanted.value, found.hashes), max(0, len(wanted.value) - 1))
-                    order = order[wanted.value[at] == found.hashes] if len(wanted.value) else order[:0]
-                hashes = found.hashes[order]
+                    at = np.minimum(np.searchsorted(wanted.value, hashes), max(0, len(wanted.value) - 1))
+                    order = order[wanted.value[at] == hashes] if len(wanted.value) else order[:0]
+                hashes = hashes[order]
                 order = order[np.argsort(hashes, kind="stable")]
                 own, counts = np.unique(hashes, return_counts=True)
                 name = f"{TaskContext.get().partitionId()}-{made}"
                 made += 1
                 yield pa.record_batch({
                     "block": [name],
-                    "ids": _list(batch.column(0).slice(block.first, len(block)), pa.int64()),
-                    "ends": _list(found.offsets[1:], pa.int32()),
+                    "ids": _list(ids, pa.int64()),
+                    "ends": _list(ends, pa.int32()),
                     "terms": _list(own.view(np.int64), pa.int64()),
                     "counts": _list(counts, pa.int32()),
                     "positions": _list(order, pa.int32()),

@@ -30,10 +30,15 @@ def _return_freed_memory() -> None:
         trim(0)
 
 
-def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """A function for ``mapInArrow`` that leaves no freed memory with the worker."""
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], *, asks_model: bool = False):
+    """A function for ``mapInArrow`` that leaves no freed memory with the worker.
+
+    Unless it ``asks_model``s by ``held``, it first drops the one that an earlier operator left.
+    """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not asks_model:
+            _held.clear()
         try:
             yield from run(batches)
         finally:

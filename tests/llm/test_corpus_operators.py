@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postline.llm import byte_pairs, language, licenses, neighbours, ngram_join, positions, repeats, resampling
-from postline.llm import token_files, url_reputation
-from postline.llm.text import blocks
+from postline.llm import token_files, url_reputation, worker
+from postline.llm.text import ALPHANUMERIC, blocks, words
 
 SCHEMA = "doc_id long, text string, id string, n int"  # the last two clash with names used inside
 
@@ -454,3 +455,24 @@ def test_texts_are_shuffled_once_to_remove_repeats(spark, capsys):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert "ReusedExchange [id" in capsys.readouterr().out
+
+
+def test_workers_drop_models_that_an_operator_does_not_ask_for():
+    worker.held("a model", object)
+    kept = worker.held("a model", object)
+    assert list(worker.tidy(iter, asks_model=True)(iter([1]))) == [1]
+    assert worker.held("a model", object) is kept
+    assert list(worker.tidy(iter)(iter([1]))) == [1]
+    assert worker.held("a model", object) is not kept
+
+
+def test_index_reads_texts_in_parts_of_bounded_memory():
+    texts = pa.array([None, "", *[f"Word {k} " * 20_000 for k in range(18)], "end"])
+    (whole,) = blocks(texts, positions.INDEX_BLOCK_BYTES)
+    expected = words(whole, ALPHANUMERIC)
+    tracemalloc.start()
+    hashes, ends = positions._words_in_parts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (hashes == expected.hashes).all() and (ends == expected.offsets[1:]).all()
+    assert peak < 100e6
