@@ -15,9 +15,10 @@ path already read is not read again.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +123,59 @@ def default_store(spark: SparkSession) -> str:
     return fs.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/")).toString().rstrip("/")
 
 
+NAMED_FILE = "path string, modification_time timestamp, length bigint, content binary"
+
+
+def read_mounted_files(names: DataFrame) -> DataFrame:
+    """``path, modification_time, length, content`` of the files that the column ``path`` names.
+
+    Each task reads the files whose names it holds: nothing is listed and no name reaches Spark's driver.
+    Paths are ``file:/folder/name``, on a file system that all executors mount.  As in ``read_named_files``,
+    files that are empty, gone or hidden by their name have a row with nulls.
+    """
+
+    # Defined here so that it ships to Python workers by value.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import os
+
+        kinds = {"path": pa.string(), "modification_time": pa.timestamp("us", "UTC"), "length": pa.int64(), "content": pa.binary()}
+
+        def row(path: str) -> tuple:
+            name = os.path.basename(path)
+            if name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name):
+                return path, None, None, None
+            try:
+                with open(path.removeprefix("file:"), "rb") as file:
+                    content, written = file.read(), os.fstat(file.fileno()).st_mtime_ns // 1_000_000 * 1000
+            except (FileNotFoundError, NotADirectoryError, IsADirectoryError):
+                content = b""
+            return (path, written, len(content), content) if content else (path, None, None, None)
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows, strict=True)
+            return pa.record_batch({k: pa.array(c, kind) for (k, kind), c in zip(kinds.items(), columns, strict=True)})
+
+        for batch in batches:
+            rows, size = [], 0
+            for path in batch.column(0).to_pylist():
+                rows.append(row(path))
+                size += rows[-1][2] or 0
+                if size > 4 << 20:
+                    yield table(rows)
+                    rows, size = [], 0
+            if rows:
+                yield table(rows)
+
+    return names.select("path").mapInArrow(read, NAMED_FILE)
+
+
 def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``path, modification_time, length, content`` of exactly these files; no folder is listed.
 
     ``paths`` are full (``file:/folder/name``, ``s3a://bucket/name``).  Files that are empty, gone or hidden
     by their name have a row with nulls.
     """
-    schema = "path string, modification_time timestamp, length bigint, content binary"
-    none = spark.createDataFrame([], schema)
+    none = spark.createDataFrame([], NAMED_FILE)
 
     def read(names: Sequence[str]) -> DataFrame:
         if not names:
@@ -148,4 +194,4 @@ def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         found = read([path for path, exists in zip(paths, there, strict=True) if exists])
     with_bytes = {row.path for row in found.select("path").collect()}  # reads no content
     empty = [(path, None, None, None) for path in paths if path not in with_bytes]
-    return found.unionByName(spark.createDataFrame(empty, schema)) if empty else found
+    return found.unionByName(spark.createDataFrame(empty, NAMED_FILE)) if empty else found

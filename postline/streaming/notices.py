@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postline.session import state_by_cores
-from postline.sources.files import default_store, path_exists, read_named_files
+from postline.sources.files import default_store, path_exists, read_mounted_files, read_named_files
 from postline.sources.pdf import FORM_FEED_TEXT, Decoder, pdf_admitted
 from postline.streaming.ingest import DEFAULT_TRIGGER, postings_of, quarantine_rows
 
@@ -40,10 +40,20 @@ def append_once(rows: DataFrame, table: str, number: int) -> None:
 def ingest_named(
     spark: SparkSession, named: list[tuple[str, str]], number: int, table: str, quarantine: str, decoder: Decoder | str
 ) -> None:
-    """Read the named (format, path) files and append their postings, and the unusable ones with the reason."""
+    """As ``ingest_files``, for a list of (format, path)."""
+    files = spark.createDataFrame(named, "source_format string, path string")
+    ingest_files(files, number, table, quarantine, decoder)
+
+
+def ingest_files(named: DataFrame, number: int, table: str, quarantine: str, decoder: Decoder | str) -> None:
+    """Read the files named by ``source_format, path`` and append their postings, and the unusable ones with the reason."""
+    mounted = F.col("path").rlike("^file:/[^/]")
+    elsewhere = named.where(~mounted).collect()
 
     def documents(source_format: str) -> DataFrame:
-        return read_named_files(spark, [path for kind, path in named if kind == source_format])
+        files = read_mounted_files(named.where(mounted & (F.col("source_format") == source_format)))
+        others = [row.path for row in elsewhere if row.source_format == source_format]
+        return files.unionByName(read_named_files(named.sparkSession, others)) if others else files
 
     content = F.coalesce(F.col("content").cast("string"), F.lit(""))
     text = documents("text").select("path", "modification_time", content.alias("value"))
@@ -67,8 +77,9 @@ def start_notified_ingest(
 
     ``source_format`` is 'text', 'json' or 'pdf'; other notices, those without a path and PDF-folder files
     not named ``*.pdf`` are passed over.  A file is read once, however often and in whatever order it is
-    named.  A file that is empty or gone when its notice is read is set aside as one without content.  The
-    paths of one micro-batch pass through the driver: bound them by the log's files per trigger.
+    named.  A file that is empty or gone when its notice is read is set aside as one without content.  Tasks read
+    files of mounted file systems (``file:``) themselves.  The paths of other stores' files pass through the
+    driver, one micro-batch at a time: bound them by the log's files per trigger.
 
     Both tables are partitioned by ``batch``, the number of the micro-batch.  They belong to the
     checkpoint: a new checkpoint needs new tables.
@@ -79,9 +90,12 @@ def start_notified_ingest(
     files = files.select("source_format", _full_path(F.col("path"), default_store(spark)).alias("path"))
 
     def land(batch: DataFrame, number: int) -> None:
-        named = [(row.source_format, row.path) for row in batch.collect()]
-        if named:
-            ingest_named(batch.sparkSession, named, number, table, quarantine, decoder)
+        batch = batch.persist()  # the files are read twice, the state is updated once
+        try:
+            if batch.count():
+                ingest_files(batch, number, table, quarantine, decoder)
+        finally:
+            batch.unpersist()
 
     writer = files.dropDuplicates(["source_format", "path"]).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from postline.plans import documents
+from postline.sources import files
 from postline.sources.pdf import FORM_FEED_TEXT
 from postline.streaming import ingest, notices, windows
 
@@ -117,6 +118,20 @@ def test_batch_of_notices_delivered_again_lands_once(spark, scratch):
     assert sorted(r.source_path for r in spark.read.parquet(f"{scratch}/table").collect()) == paths
 
 
+def test_mounted_files_are_read_where_their_names_are(spark, scratch, monkeypatch):
+    names = ["a b+c%20.txt", "empty.txt", "_hidden.txt", "gone.txt"]
+    for name, text in zip(names, [BULLETIN.format(n=1), "", BULLETIN.format(n=2)]):
+        _write(f"{scratch}/in/{name}", text)
+    named = [("text", f"file:{scratch}/in/{name}") for name in names]
+    listed = {r.path: tuple(r) for r in files.read_named_files(spark, [path for _, path in named]).collect()}
+    read = files.read_mounted_files(spark.createDataFrame(named, "source_format string, path string"))
+    assert {r.path: tuple(r) for r in read.collect()} == listed
+    monkeypatch.setattr(notices, "read_named_files", None)  # lists every name through the driver
+    notices.ingest_named(spark, named, 0, f"{scratch}/table", f"{scratch}/bad", FORM_FEED_TEXT)
+    assert [r.source_path for r in spark.read.parquet(f"{scratch}/table").collect()] == [named[0][1]]
+    assert {r.source_path for r in spark.read.parquet(f"{scratch}/bad").collect()} == {path for _, path in named[1:]}
+
+
 def test_console_prints_whole_postings(spark, scratch, capsys):
     folders = _folders(scratch)
     # A made-up bulletin with a long line.
