@@ -14,6 +14,7 @@ path already read is not read again.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,9 @@ PDF_GLOB = "*.pdf"
 # Keep every file a stream has seen in its checkpoint log, so old files
 # listed late are still read once and rewritten files are never re-read.
 DEFAULT_MAX_FILE_AGE = "36500d"
+# Names that Spark's readers pass over, and those of files that they unpack.
+_HIDDEN = re.compile(r"\.|_[^=]*$|.*\._COPYING_$", re.DOTALL)
+_PACKED = r"(?s)\.(gz|bz2|deflate|lz4|snappy|zst|passthrough)$"
 
 
 def decoded_path(col: Column) -> Column:
@@ -45,6 +49,19 @@ def _reader(spark: SparkSession, streaming: bool, max_files_per_trigger: int | N
     return r
 
 
+def _whole_texts(df: DataFrame, column: str) -> DataFrame:
+    return df.select(
+        decoded_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        F.col("value").alias(column),
+    )
+
+
+def _literal(path: str) -> str:
+    """A path as a pattern that fits only itself."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def read_whole_files(
     spark: SparkSession,
     folder: str,
@@ -54,16 +71,22 @@ def read_whole_files(
     max_files_per_trigger: int | None = None,
     recursive: bool = True,
 ) -> DataFrame:
-    """``path, modification_time, <column>``: one row per non-empty file in ``folder``."""
+    """``path, modification_time, <column>``: one row per non-empty file in ``folder``.
+
+    A folder of a mounted file system is listed and read by the tasks, whatever its number of files; the list
+    of other stores' files, and of those that a stream reads, passes through Spark's driver.
+    """
+    mounted = mounted_folder(spark, folder) if recursive and not streaming else None
+    if mounted:
+        names = list_mounted_files(spark, mounted)
+        found = read_mounted_files(names.where(~F.col("path").rlike(_PACKED))).where("content is not null")
+        found = found.select("path", "modification_time", F.col("content").cast("string").alias(column))
+        packed = [_literal(row.path) for row in names.where(F.col("path").rlike(_PACKED)).collect()]
+        return found.unionByName(_whole_texts(spark.read.format("text").option("wholetext", True).load(packed), column)) if packed else found
     r = _reader(spark, streaming, max_files_per_trigger).format("text").option("wholetext", True)
     if recursive:
         r = r.option("recursiveFileLookup", True)
-    df = r.load(folder)
-    return df.select(
-        decoded_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modification_time"),
-        F.col("value").alias(column),
-    )
+    return _whole_texts(r.load(folder), column)
 
 
 def read_text_bulletins(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -123,6 +146,50 @@ def default_store(spark: SparkSession) -> str:
     return fs.makeQualified(spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/")).toString().rstrip("/")
 
 
+def mounted_folder(spark: SparkSession, folder: str) -> str | None:
+    """The plain path of a folder on a mounted file system; nothing for patterns and other stores."""
+    plain = re.sub("^file:(//)?(?=/)", "", folder)
+    local = plain != folder or (folder.startswith("/") and default_store(spark) == "file:")
+    return os.path.normpath(plain) if local and plain == re.sub(r"[\\{}\[\]*?]", "", plain) and os.path.isdir(plain) else None
+
+
+def list_mounted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` of every file below ``folder`` that is not hidden by its name, listed by tasks.
+
+    The driver only looks for the first level with more folders than cores, to deal them out.
+    """
+
+    def below(parent: str) -> list[str]:
+        with os.scandir(parent) as entries:
+            return [entry.path for entry in entries if not _HIDDEN.match(entry.name) and entry.is_dir()]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, deep in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                folders, names = [first], []
+                while folders:
+                    with os.scandir(folders.pop()) as entries:
+                        for entry in entries:
+                            if _HIDDEN.match(entry.name):
+                                continue
+                            if not entry.is_dir():
+                                names.append("file:" + entry.path)
+                            elif deep:
+                                folders.append(entry.path)
+                            if len(names) == 10_000:
+                                yield pa.record_batch({"path": pa.array(names, pa.string())})
+                                names = []
+                yield pa.record_batch({"path": pa.array(names, pa.string())})
+
+    cores = spark.sparkContext.defaultParallelism
+    above, level = [], [folder]
+    while level and len(level) <= cores:
+        above, level = above + level, [path for parent in level for path in below(parent)]
+    parts = [(path, False) for path in above] + [(path, True) for path in level]
+    listed = spark.createDataFrame(parts, "path string, deep boolean").mapInArrow(walk, "path string")
+    return listed.repartition(4 * cores)  # a single folder may hold most files
+
+
 NAMED_FILE = "path string, modification_time timestamp, length bigint, content binary"
 
 
@@ -136,13 +203,10 @@ def read_mounted_files(names: DataFrame) -> DataFrame:
 
     # Defined here so that it ships to Python workers by value.
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
         kinds = {"path": pa.string(), "modification_time": pa.timestamp("us", "UTC"), "length": pa.int64(), "content": pa.binary()}
 
         def row(path: str) -> tuple:
-            name = os.path.basename(path)
-            if name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name):
+            if _HIDDEN.match(os.path.basename(path)):
                 return path, None, None, None
             try:
                 with open(path.removeprefix("file:"), "rb") as file:
@@ -180,8 +244,7 @@ def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     def read(names: Sequence[str]) -> DataFrame:
         if not names:
             return none
-        literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in names]
-        files = spark.read.format("binaryFile").load(literal)
+        files = spark.read.format("binaryFile").load([_literal(name) for name in names])
         return files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
     try:

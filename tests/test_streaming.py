@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -132,6 +133,19 @@ def test_mounted_files_are_read_where_their_names_are(spark, scratch, monkeypatc
     assert {r.source_path for r in spark.read.parquet(f"{scratch}/bad").collect()} == {path for _, path in named[1:]}
 
 
+def test_folder_is_listed_by_tasks(spark, scratch, monkeypatch):
+    names = ["top [1]*.txt", "a b/c%20+é.txt", "a b/empty.txt", "a b/_hidden.txt", "a b/_x=1.txt", ".d/e.txt", *[f"many/{k}/{k}.txt" for k in range(9)]]
+    for name in names:
+        _write(f"{scratch}/in/{name}", "" if "empty" in name else f"\ufeff{name}\r\n\tend")
+    _write(f"{scratch}/in/many/0/packed.txt.gz", gzip.compress(b"packed\r\n"), binary=True)
+    read = files.read_text_bulletins(spark, f"{scratch}/in")
+    assert [os.path.basename(path) for path in read.inputFiles()] == ["packed.txt.gz"]  # the only one in the driver's list
+    assert sorted(files.read_text_bulletins(spark, f"file://{scratch}/in/").collect()) == sorted(read.collect())
+    monkeypatch.setattr(files, "mounted_folder", lambda *_: None)
+    listed = files.read_text_bulletins(spark, f"{scratch}/in")
+    assert sorted(read.collect()) == sorted(listed.collect()) and read.count() == 13
+
+
 def test_console_prints_whole_postings(spark, scratch, capsys):
     folders = _folders(scratch)
     # A made-up bulletin with a long line.
