@@ -82,7 +82,9 @@ def read_whole_files(
         found = read_mounted_files(names.where(~F.col("path").rlike(_PACKED))).where("content is not null")
         found = found.select("path", "modification_time", F.col("content").cast("string").alias(column))
         packed = [_literal(row.path) for row in names.where(F.col("path").rlike(_PACKED)).collect()]
-        return found.unionByName(_whole_texts(spark.read.format("text").option("wholetext", True).load(packed), column)) if packed else found
+        if packed:
+            found = found.unionByName(_whole_texts(spark.read.format("text").option("wholetext", True).load(packed), column))
+        return found
     r = _reader(spark, streaming, max_files_per_trigger).format("text").option("wholetext", True)
     if recursive:
         r = r.option("recursiveFileLookup", True)
